@@ -76,3 +76,21 @@ def band(value: str | Column, edges: tuple[float, ...]) -> Column:
     for i in reversed(range(len(edges))):
         expr = F.when(value < F.lit(float(edges[i])), F.lit(i)).otherwise(expr)
     return F.when(value.isNotNull(), expr)
+
+
+def exact_rounded_mean(c: str | Column, places: int = 4, over=None) -> Column:
+    """Mean of values that are already rounded to `places` decimals, rounded to `places`, exactly.
+
+    The values are summed as integers in units of 10^-places and the quotient is
+    rounded half away from zero in integer arithmetic, so the result does not
+    depend on summation order (a mean of four-place values often lands exactly
+    on a tie).  ``over`` turns it into a window expression.
+    """
+    c = col_(c)
+    scale = 10**places
+    units = (F.signum(c) * F.floor(F.abs(c) * F.lit(float(scale)) + F.lit(0.5))).cast("long")
+    s, n = F.sum(units), F.count(units)
+    if over is not None:
+        s, n = s.over(over), n.over(over)
+    rounded = F.signum(s) * F.floor((F.lit(2) * F.abs(s) + n) / (F.lit(2) * n))
+    return F.when(n > 0, rounded / F.lit(float(scale)) + F.lit(0.0))
