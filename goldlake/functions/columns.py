@@ -78,19 +78,23 @@ def band(value: str | Column, edges: tuple[float, ...]) -> Column:
     return F.when(value.isNotNull(), expr)
 
 
-def exact_rounded_mean(c: str | Column, places: int = 4, over=None) -> Column:
-    """Mean of values that are already rounded to `places` decimals, rounded to `places`, exactly.
-
-    The values are summed as integers in units of 10^-places and the quotient is
-    rounded half away from zero in integer arithmetic, so the result does not
-    depend on summation order (a mean of four-place values often lands exactly
-    on a tie).  ``over`` turns it into a window expression.
+def exact_rounded_mean(c: str | Column, places: int = 4, over=None, input_places: int | None = None) -> Column:
+    """Mean of a column rounded to `places` decimals, ties away from zero, independent of summation order.
+
+    Values are first fixed to ``input_places`` decimals (``places`` by default)
+    and summed as integers; the quotient is then rounded in integer units, so a
+    mean that lands exactly on a tie (common for means of four-place values)
+    is decided exactly rather than by floating-point summation order.  ``over``
+    turns it into a window expression.  Sums must stay below 2^53 units.
     """
     c = col_(c)
-    scale = 10**places
-    units = (F.signum(c) * F.floor(F.abs(c) * F.lit(float(scale)) + F.lit(0.5))).cast("long")
+    in_places = places if input_places is None else input_places
+    in_scale = float(10**in_places)
+    step = 10 ** (in_places - places)
+    units = (F.signum(c) * F.floor(F.abs(c) * F.lit(in_scale) + F.lit(0.5))).cast("long")
     s, n = F.sum(units), F.count(units)
     if over is not None:
         s, n = s.over(over), n.over(over)
-    rounded = F.signum(s) * F.floor((F.lit(2) * F.abs(s) + n) / (F.lit(2) * n))
-    return F.when(n > 0, rounded / F.lit(float(scale)) + F.lit(0.0))
+    denom = F.lit(2 * step) * n
+    rounded = F.signum(s) * F.floor((F.lit(2) * F.abs(s) + F.lit(step) * n) / denom)
+    return F.when(n > 0, rounded / F.lit(float(10**places)) + F.lit(0.0))
