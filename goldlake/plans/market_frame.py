@@ -182,13 +182,18 @@ def energy_mining_from(features: DataFrame) -> DataFrame:
 class Staged:
     """The market frame, feature frame and the four staged tables of one source folder (lazy)."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, start: dt.date = C.DEFAULT_START,
-                 end: dt.date | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str | None, start: dt.date = C.DEFAULT_START,
+                 end: dt.date | None = None, frame: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self.frame = market_frame(spark, source_dir, start, end)
+        self.frame = frame if frame is not None else market_frame(spark, source_dir, start, end)
         self.features = derive_features(self.frame)
 
+    @classmethod
+    def from_frame(cls, frame: DataFrame) -> "Staged":
+        """Staged tables derived from an already collected wide frame."""
+        return cls(frame.sparkSession, None, frame=frame)
+
     @property
     def daily_prices(self) -> DataFrame:
         return daily_prices_from(self.frame)

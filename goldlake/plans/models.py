@@ -55,7 +55,7 @@ def gold_surge_classifier(spark: SparkSession, source_dir: str, train_fraction:
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=30),
     ])
     train = data.filter((F.col("split") == "train") & F.col("label").isNotNull())
     model = pipeline.fit(train)
