@@ -135,13 +135,11 @@ def event_window_returns(spark: SparkSession, source_dir: str, as_of: dt.date |
     closes = daily_closes(spark, source_dir)
     covered = interval_join(closes, "price_date", events_of(spark, source_dir), as_of, "inner", ["event_id"])
     per = covered.groupBy("event_id", "symbol").agg(
-        F.min_by(F.struct("price_date", "close"), "price_date").alias("_s"),
-        F.max_by(F.struct("price_date", "close"), "price_date").alias("_e"),
+        F.min("price_date").alias("start_date"), F.min_by("close", "price_date").alias("start_close"),
+        F.max("price_date").alias("end_date"), F.max_by("close", "price_date").alias("end_close"),
         F.count(F.lit(1)).alias("n_days"))
-    return per.select("event_id", "symbol", F.col("_s.price_date").alias("start_date"),
-                      F.col("_s.close").alias("start_close"), F.col("_e.price_date").alias("end_date"),
-                      F.col("_e.close").alias("end_close"), "n_days",
-                      pct_change(F.col("_e.close"), F.col("_s.close")).alias("return_pct"))
+    return per.select("event_id", "symbol", "start_date", "start_close", "end_date", "end_close", "n_days",
+                      pct_change(F.col("end_close"), F.col("start_close")).alias("return_pct"))
 
 
 def resume_window(spark: SparkSession, source_dir: str, fallback: dt.date = C.DEFAULT_START) -> DataFrame:

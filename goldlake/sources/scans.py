@@ -4,9 +4,9 @@ Landed quotes repeat: resume windows re-fetch their first day, late bars
 arrive weeks later, revised closes come again and whole runs can be landed
 twice.  The resolution rule is the same everywhere: among a key's rows with a
 usable value, the latest landing wins and, at equal landing time, the greater
-value.  It is one hash aggregate over ``max(struct(landed_at, value))`` with
-map-side partial aggregation, so a key re-fetched by many runs (gold holds
-about a tenth of all rows) is combined before the shuffle.
+value.  It is two hash aggregates with map-side partial aggregation (see
+``resolve_latest``), so a key re-fetched by many runs (gold holds about a
+tenth of all rows) is combined before each shuffle and never gathered whole.
 """
 
 from __future__ import annotations
@@ -56,12 +56,16 @@ def resolve_latest(rows: DataFrame, keys: list[str], value: str, stamp: str = "l
     """One row per key: the value of the latest landing with a non-NULL value.
 
     At equal landing time the greater value wins; a key with no usable value
-    keeps its row with a NULL value.
+    keeps its row with a NULL value.  Written as two hash aggregations with
+    fixed-width buffers (the greatest value per key and landing time, then
+    the value at the latest landing time that has one), so both combine on
+    the map side instead of sorting the input.
     """
-    winner = F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(stamp).alias("t"), F.col(value).alias("v"))))
-    aggs = [winner.alias("_win")] + list(extra or [])
-    out = rows.groupBy(*keys).agg(*aggs)
-    return out.withColumn(value, F.col("_win.v")).withColumn(stamp, F.col("_win.t")).drop("_win")
+    per_landing = rows.groupBy(*keys, stamp).agg(F.max(value).alias(value), *list(extra or []))
+    usable = F.when(F.col(value).isNotNull(), F.col(stamp))
+    aggs = [F.max_by(value, usable).alias(value), F.max(usable).alias(stamp)]
+    aggs += [F.max(c).alias(c) for c in per_landing.columns if c not in (*keys, stamp, value)]
+    return per_landing.groupBy(*keys).agg(*aggs)
 
 
 def resolve_quotes(quotes: DataFrame) -> DataFrame:
