@@ -63,8 +63,12 @@ def interval_join(facts: DataFrame, date_col: str, events: DataFrame, as_of: dt.
 
 def covered_flag(facts: DataFrame, date_col: str, events: DataFrame, as_of: dt.date,
                  name: str = "covered") -> DataFrame:
-    """Facts with a 0/1 column telling whether any event covers the date; no row is repeated."""
-    dates = facts.select(date_col).distinct()
-    hits = interval_join(dates, date_col, events, as_of, "inner", event_cols=["event_start"]) \
-        .select(date_col).distinct().withColumn(name, F.lit(1))
-    return facts.join(hits, date_col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+    """Facts with a 0/1 column telling whether any event covers the date; no row is repeated.
+
+    Each fact is left-joined to its covering events and folded back to one row,
+    so the facts are read once.
+    """
+    joined = interval_join(facts, date_col, events.select("event_start", "event_end"), as_of, "left",
+                           event_cols=["event_start"])
+    return joined.groupBy(*facts.columns).agg(
+        F.max(F.when(F.col("event_start").isNotNull(), 1).otherwise(0)).alias(name))

@@ -19,14 +19,14 @@ from goldlake.operators.intervals import covered_flag, interval_join
 from goldlake.operators.timeseries import ordered
 from goldlake.plans.market_frame import STAGED_TABLES_SQL, Staged
 from goldlake.plans.views import (
-    AS_OF_SQL, asset_panel_from, events_of, gold_during_events_from, gold_dxy_fed_from,
-    macro_predictors_from, resolve_as_of,
+    AS_OF_SQL, asset_panel_from, events_of, gold_during_events_from, gold_dxy_fed_from, predictor_rows,
+    resolve_as_of,
 )
 
 
 def forward_returns_from(st: Staged, rows: int = C.RETURN_ROWS) -> DataFrame:
     """Macro-predictor rows with their forward return ``fwd``; rows without one are dropped."""
-    mp = macro_predictors_from(st)
+    mp = predictor_rows(st)
     w = ordered((), "indicator_date")
     return mp.withColumn("fwd", pct_change(F.lead("gold_price", rows).over(w), F.col("gold_price"))) \
         .filter(F.col("fwd").isNotNull())
@@ -51,14 +51,13 @@ def top_events_by_gain(spark: SparkSession, source_dir: str, k: int = 5, event_t
 
 def yearly_averages(spark: SparkSession, source_dir: str, from_year: int = 2002) -> DataFrame:
     """Mean gold, silver and equity-index close per calendar year, each over its own dates."""
-    prices = Staged(spark, source_dir).daily_prices.filter(
-        F.col("symbol").isin([C.GOLD, C.SILVER, C.SP500]) & (F.col("price_date") >= F.lit(dt.date(from_year, 1, 1))))
-
-    def mean_of(sym: str, name: str):
-        return round_half_away(F.avg(F.when(F.col("symbol") == F.lit(sym), F.col("close_price"))), 2).alias(name)
-
-    return prices.groupBy(F.year("price_date").alias("year")).agg(
-        mean_of(C.GOLD, "avg_gold"), mean_of(C.SILVER, "avg_silver"), mean_of(C.SP500, "avg_sp500"))
+    m = Staged(spark, source_dir).market.filter(
+        (F.col("date") >= F.lit(dt.date(from_year, 1, 1)))
+        & F.coalesce("gold_price", "silver_price", "sp500").isNotNull())
+    return m.groupBy(F.year("date").alias("year")).agg(
+        round_half_away(F.avg("gold_price"), 2).alias("avg_gold"),
+        round_half_away(F.avg("silver_price"), 2).alias("avg_silver"),
+        round_half_away(F.avg("sp500"), 2).alias("avg_sp500"))
 
 
 def negative_real_rate_price(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,13 +112,9 @@ def returns_by_macro_bucket(spark: SparkSession, source_dir: str, bands=MACRO_BA
 
 def entry_signal_hit_rate(spark: SparkSession, source_dir: str, vix_max: float = 19.0) -> DataFrame:
     """Share of forward gold returns of at least 5 percent by fund signal and a low-volatility flag."""
-    st = Staged(spark, source_dir)
-    rows = forward_returns_from(st).select(F.col("indicator_date").alias("d"), "fwd")
-    gld = st.etf_flows.filter(F.col("symbol") == F.lit(C.GLD)).select(F.col("flow_date").alias("d"), "etf_signal")
-    vix = st.prices_of(C.VIX).select(F.col("price_date").alias("d"), F.col("close_price").alias("vix"))
-    j = rows.join(gld, "d", "left").join(vix, "d", "left")
-    return j.groupBy(F.coalesce(F.col("etf_signal"), F.lit(0)).alias("etf_signal"),
-                     flag(F.col("vix") < F.lit(float(vix_max))).alias("low_vix")).agg(
+    rows = forward_returns_from(Staged(spark, source_dir))
+    return rows.groupBy(F.coalesce(F.col("etf_signal"), F.lit(0)).alias("etf_signal"),
+                        flag(F.col("vix_index") < F.lit(float(vix_max))).alias("low_vix")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(flag(F.col("fwd") >= F.lit(C.SURGE_PCT))).alias("hit_rate"))
 
 
@@ -127,14 +122,12 @@ def crisis_relative_returns(spark: SparkSession, source_dir: str, event_type: st
                             as_of: dt.date | None = None) -> DataFrame:
     """Per crisis, first-to-last returns of gold, the equity index and oil, and gold's excess over each."""
     as_of = resolve_as_of(spark, source_dir, as_of)
-    st = Staged(spark, source_dir)
-    long = (st.prices_of(C.GOLD).select(F.lit("gold").alias("series"), F.col("price_date").alias("d"),
-                                        F.col("close_price").alias("v"))
-            .unionByName(st.prices_of(C.SP500).select(F.lit("sp500").alias("series"), F.col("price_date").alias("d"),
-                                                      F.col("close_price").alias("v")))
-            .unionByName(st.energy_mining.select(F.lit("wti").alias("series"), F.col("record_date").alias("d"),
-                                                 F.col("wti_oil").alias("v")))
-            .filter(F.col("v").isNotNull()))
+    m = Staged(spark, source_dir).market
+    long = m.select(F.col("date").alias("d"), F.inline(F.array(
+        F.struct(F.lit("gold").alias("series"), F.col("gold_price").alias("v")),
+        F.struct(F.lit("sp500").alias("series"), F.col("sp500").alias("v")),
+        F.struct(F.lit("wti").alias("series"), F.when(F.col("has_energy"), F.col("wti_oil")).alias("v")),
+    ))).filter(F.col("v").isNotNull())
     events = events_of(spark, source_dir).filter(F.col("event_type") == F.lit(event_type))
     covered = interval_join(long, "d", events, as_of, "inner", ["event_id", "event_name"])
     per = covered.groupBy("event_id", "event_name", "series").agg(
@@ -150,12 +143,14 @@ def crisis_relative_returns(spark: SparkSession, source_dir: str, event_type: st
 
 def mining_breakeven(spark: SparkSession, source_dir: str, edges: tuple[float, float] = (1.0, 2.0)) -> DataFrame:
     """Days, mean gold price and mean forward return by band of the stored mining margin."""
-    st = Staged(spark, source_dir)
-    rows = st.stored_energy.join(st.gold.withColumnRenamed("price_date", "record_date"), "record_date") \
-        .filter(F.col("gold_mining_margin").isNotNull())
-    fwd = forward_returns_from(st).select(F.col("indicator_date").alias("record_date"), "fwd")
-    j = rows.join(fwd, "record_date", "left")
-    return j.groupBy(band("gold_mining_margin", edges).alias("band")).agg(
+    m = Staged(spark, source_dir).market.filter(F.col("gold_price").isNotNull())
+    # The forward return runs over the macro-predictor rows only; partitioning the window by that
+    # flag computes it in the same pass that reads the energy rows.
+    pred = Window.partitionBy("has_macro").orderBy("date")
+    fwd = F.when(F.col("has_macro"), pct_change(F.lead("gold_price", C.RETURN_ROWS).over(pred), F.col("gold_price")))
+    rows = m.select("date", "gold_price", "has_energy", F.col("e_gold_mining_margin").alias("gold_mining_margin"),
+                    fwd.alias("fwd")).filter(F.col("has_energy") & F.col("gold_mining_margin").isNotNull())
+    return rows.groupBy(band("gold_mining_margin", edges).alias("band")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("gold_price").alias("mean_gold_price"),
         F.avg("fwd").alias("mean_fwd_return"))
 
@@ -177,13 +172,10 @@ CORRELATION_SERIES = ("gold", "silver", "wti", "dxy", "real_rate")
 
 def asset_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly pairwise correlation of gold, silver, oil, dollar index and real rate on gold's dates."""
-    st = Staged(spark, source_dir)
-    silver = st.prices_of(C.SILVER).withColumnRenamed("close_price", "silver")
-    dxy = st.prices_of(C.DXY).withColumnRenamed("close_price", "dxy")
-    wti = st.stored_energy.select(F.col("record_date").alias("price_date"), F.col("wti_oil").alias("wti"))
-    rr = st.stored_macro.select(F.col("indicator_date").alias("price_date"), F.col("real_rate_calc").alias("real_rate"))
-    wide = st.gold.withColumnRenamed("gold_price", "gold").join(silver, "price_date", "left") \
-        .join(wti, "price_date", "left").join(dxy, "price_date", "left").join(rr, "price_date", "left")
+    m = Staged(spark, source_dir).market.filter(F.col("gold_price").isNotNull())
+    wide = m.select(F.col("date").alias("price_date"), F.col("gold_price").alias("gold"),
+                    F.col("silver_price").alias("silver"), F.col("e_wti_oil").alias("wti"),
+                    F.col("dxy_index").alias("dxy"), F.col("m_real_rate_calc").alias("real_rate"))
     pairs = [(a, b) for i, a in enumerate(CORRELATION_SERIES) for b in CORRELATION_SERIES[i + 1:]]
     long = wide.select(F.year("price_date").alias("year"), F.inline(F.array(*[
         F.struct(F.lit(f"{a}|{b}").alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])))

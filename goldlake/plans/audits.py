@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldlake import config as C
 from goldlake.functions.columns import clean_text, nan_to_null
 from goldlake.plans.market_frame import STAGED_TABLES_SQL, Staged, output_base, write_table
 from goldlake.sources import landed
@@ -148,16 +149,22 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest date held by each fact table, the mark an incremental load appends after."""
-    st = Staged(spark, source_dir)
-    marks = [("daily_prices", st.daily_prices, "price_date"), ("macro_indicators", st.macro_indicators, "indicator_date"),
-             ("etf_flows", st.etf_flows, "flow_date"), ("energy_mining", st.energy_mining, "record_date")]
-    parts = [df.agg(F.max(c).alias("max_date")).select(F.lit(name).alias("table_name"), "max_date")
-             for name, df, c in marks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Latest date held by each fact table, the mark an incremental load appends after.
+
+    All four marks come from one aggregation over the wide market rows: a
+    date is in a table exactly when that table's columns are present on it.
+    """
+    m = Staged(spark, source_dir).market
+    any_price = F.coalesce(*[F.col(C.TICKER_COLUMN[s]) for s in C.PRICE_TICKERS]).isNotNull()
+    any_fund = F.coalesce("gld_price", "iau_price").isNotNull()
+    marks = m.agg(
+        F.max(F.when(any_price, F.col("date"))).alias("daily_prices"),
+        F.max(F.when(F.col("has_macro"), F.col("date"))).alias("macro_indicators"),
+        F.max(F.when(any_fund, F.col("date"))).alias("etf_flows"),
+        F.max(F.when(F.col("has_energy"), F.col("date"))).alias("energy_mining"))
+    return marks.select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.col(t).alias("max_date"))
+        for t in ("daily_prices", "macro_indicators", "etf_flows", "energy_mining")])))
 
 
 def subscriber_roster(spark: SparkSession, source_dir: str) -> DataFrame:

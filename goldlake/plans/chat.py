@@ -26,6 +26,7 @@ from goldlake.functions.columns import clean_text
 from goldlake.plans import views as V
 from goldlake.plans.market_frame import Staged
 from goldlake.plans.warehouse import asset_dimension_from, conform
+from goldlake.session import new_run_dir
 from goldlake.sources import landed
 
 VIEW_NAMES = ["v_gold_dxy_fed", "v_gold_during_events", "v_macro_predictors", "v_asset_correlation",
@@ -36,7 +37,8 @@ TABLE_NAMES = ["assets", "daily_prices", "macro_indicators", "market_events", "e
 def register_views(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> list[str]:
     """Register the six stored tables and the five views as temporary views; returns their names."""
     as_of = V.resolve_as_of(spark, source_dir, as_of)
-    st = Staged(spark, source_dir)
+    # Every registered table and view reads one written copy of the market rows.
+    st = Staged(spark, source_dir).materialize(new_run_dir(spark, "registered_views"))
     events = landed.event_entries(spark, source_dir)
     assets = asset_dimension_from(landed.asset_listing(spark, source_dir))
     ids = assets.select("symbol", "asset_id")

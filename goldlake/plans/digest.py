@@ -61,27 +61,33 @@ def latest_gold_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_snapshot_from(st: Staged, events: DataFrame, as_of: dt.date) -> DataFrame:
-    none = {k: F.lit(None).cast(t) for k, t in (
-        ("g", "struct<d:date,p:double>"), ("m", "struct<d:date,fed:double,real:double,infl:double>"),
-        ("e", "struct<d:date,margin:double,signal:int>"), ("a", "struct<pos:int,name:string>"))}
-
-    def part(df: DataFrame, name: str, value: Column) -> DataFrame:
-        cols = {**none, name: value}
-        return df.select(*[cols[k].alias(k) for k in ("g", "m", "e", "a")])
-
-    gold = part(_gold_parts(st.gold), "g", F.col("g"))
-    macro = part(st.stored_macro, "m", F.struct(F.col("indicator_date").alias("d"), F.col("fed_rate").alias("fed"),
-                                                  F.col("real_rate_calc").alias("real"),
-                                                  F.col("inflation_yoy").alias("infl")))
-    mining = part(st.stored_energy, "e", F.struct(F.col("record_date").alias("d"),
-                                                    F.col("gold_mining_margin").alias("margin"),
-                                                    F.col("mining_bull_signal").alias("signal")))
-    act = part(active_events_from(events, as_of), "a",
-               F.struct(F.col("position").alias("pos"), F.col("event_name").alias("name")))
-    u = gold.unionByName(macro).unionByName(mining).unionByName(act)
-    snap = u.agg(F.max("g").alias("_new"), F.min("g").alias("_old"), F.count("g").alias("_n"),
-                 F.max("m").alias("_m"), F.max("e").alias("_e"),
-                 F.sort_array(F.collect_list("a")).alias("_a"))
+    """One snapshot row from one pass over the market rows plus the active events.
+
+    The two newest gold closes are ranked with a window limited to two rows
+    per side; the latest macro and mining rows are maxima of structs led by
+    their date, so each part keeps its own latest date.
+    """
+    m = st.market
+    has_gold = F.col("gold_price").isNotNull()
+    ranked = m.withColumn("_gold_rank", F.row_number().over(
+        Window.partitionBy(has_gold).orderBy(F.col("date").desc())))
+    parts = ranked.select(
+        F.when(has_gold & (F.col("_gold_rank") <= 2),
+               F.struct(F.col("date").alias("d"), F.col("gold_price").alias("p"))).alias("g"),
+        F.when(F.col("has_macro"), F.struct(F.col("date").alias("d"), F.col("m_fed_rate").alias("fed"),
+                                            F.col("m_real_rate_calc").alias("real"),
+                                            F.col("m_inflation_yoy").alias("infl"))).alias("m"),
+        F.when(F.col("has_energy"), F.struct(F.col("date").alias("d"), F.col("e_gold_mining_margin").alias("margin"),
+                                             F.col("e_mining_bull_signal").alias("signal"))).alias("e"),
+        F.lit(None).cast("struct<pos:int,name:string>").alias("a"))
+    act = active_events_from(events, as_of).select(
+        F.lit(None).cast("struct<d:date,p:double>").alias("g"),
+        F.lit(None).cast("struct<d:date,fed:double,real:double,infl:double>").alias("m"),
+        F.lit(None).cast("struct<d:date,margin:double,signal:int>").alias("e"),
+        F.struct(F.col("position").alias("pos"), F.col("event_name").alias("name")).alias("a"))
+    snap = parts.unionByName(act).agg(
+        F.max("g").alias("_new"), F.min("g").alias("_old"), F.count("g").alias("_n"),
+        F.max("m").alias("_m"), F.max("e").alias("_e"), F.sort_array(F.collect_list("a")).alias("_a"))
     ch = _change_fields(F.col("_new"), F.col("_old"), F.col("_n"))
     return snap.select(
         ch["price_date"].alias("gold_date"), ch["price"].alias("gold_price"), ch["pct_change"].alias("gold_pct_change"),

@@ -99,11 +99,15 @@ def collect_market_frame(spark: SparkSession, source_dir: str, start: dt.date =
     return write_table(market_frame(spark, source_dir, start, end).orderBy("date"), f"{base}/raw_frame")
 
 
-def derive_features(frame: DataFrame, keys: Sequence[str] = (), base_year: int = C.BASE_YEAR) -> DataFrame:
-    """All features of the market frame, unrounded, one row per spine row."""
+def derive_features(frame: DataFrame, keys: Sequence[str] = (), base_year: int = C.BASE_YEAR,
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """All features of the market frame, unrounded, one row per spine row.
+
+    ``carry`` names further frame columns (other closes) passed through unchanged.
+    """
     w = ordered(keys, "date")
     filled = frame.select(
-        *keys, "date", "gold_price", "gld_price", "iau_price", "wti_oil", "brent_oil", "copper_price",
+        *keys, "date", "gold_price", "gld_price", "iau_price", "wti_oil", "brent_oil", "copper_price", *carry,
         *[forward_fill(c, w).alias(c) for c in FILLED_COLUMNS],
     )
     in_base = (F.col("date") >= F.lit(dt.date(base_year, 1, 1))) & (F.col("date") < F.lit(dt.date(base_year + 1, 1, 1)))
@@ -127,7 +131,7 @@ def derive_features(frame: DataFrame, keys: Sequence[str] = (), base_year: int =
     )
     margin = safe_div(F.col("_gold_rel"), F.col("mining_cost_index"))
     return derived.select(
-        *keys, "date", "gold_price", "gld_price", "iau_price", "wti_oil", "brent_oil", "copper_price",
+        *keys, "date", "gold_price", "gld_price", "iau_price", "wti_oil", "brent_oil", "copper_price", *carry,
         *FILLED_COLUMNS,
         "inflation_yoy",
         (F.col("treasury_10y") - F.col("inflation_yoy")).alias("real_rate_calc"),
@@ -179,21 +183,62 @@ def energy_mining_from(features: DataFrame) -> DataFrame:
     )
 
 
+# Closes that the feature frame does not need but the views read beside it.
+OTHER_CLOSES = ["silver_price", "platinum_price", "palladium_price", "dxy_index", "sp500", "vix_index",
+                "usd_eur", "usd_cny", "usd_rub"]
+ENERGY_COLUMNS = ["wti_oil", "brent_oil", "copper_price", "mining_cost_index", "gold_mining_margin"]
+
+
+def market_from(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One wide row per spine date: every close, every feature and the stored (rounded) values.
+
+    ``has_macro`` and ``has_energy`` tell whether the staged macro and energy
+    tables hold a row for the date; ``m_*`` and ``e_*`` are that row's stored
+    values (rounded to four places), NULL when there is no row.  A close is
+    non-NULL exactly when the staged price table holds it.  Views that pair
+    series on the same date read this one row instead of joining tables.
+    """
+    wide = derive_features(frame, keys, carry=OTHER_CLOSES)
+    has_macro = F.col("fed_rate").isNotNull()
+    has_energy = (F.col("wti_oil").isNotNull() & F.col("mining_cost_index").isNotNull()
+                  & F.col("gold_mining_margin").isNotNull())
+    return wide.select(
+        "*", has_macro.alias("has_macro"), has_energy.alias("has_energy"),
+        *[F.when(has_macro, round_half_away(c, 4)).alias(f"m_{c}") for c in MACRO_TABLE_COLUMNS],
+        *[F.when(has_energy, round_half_away(c, 4)).alias(f"e_{c}") for c in ENERGY_COLUMNS],
+        F.when(has_energy, F.col("mining_bull_signal")).alias("e_mining_bull_signal"),
+    )
+
+
 class Staged:
-    """The market frame, feature frame and the four staged tables of one source folder (lazy)."""
+    """The market frame, the feature frame and the four staged tables of one source folder (lazy).
+
+    ``market`` holds one wide row per spine date with every close, feature
+    and stored value, so a view reads the landed quotes once and takes what
+    it needs from a single row instead of joining tables that were each
+    resolved from the landed quotes again.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str | None, start: dt.date = C.DEFAULT_START,
                  end: dt.date | None = None, frame: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.frame = frame if frame is not None else market_frame(spark, source_dir, start, end)
-        self.features = derive_features(self.frame)
+        self.market = market_from(self.frame)
+        self.features = self.market.select(*FEATURE_COLUMNS)
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "Staged":
         """Staged tables derived from an already collected wide frame."""
         return cls(frame.sparkSession, None, frame=frame)
 
+    def materialize(self, path: str) -> "Staged":
+        """Write the wide market rows once to ``path`` and read every table from that copy."""
+        self.market = write_table(self.market, path)
+        self.frame = self.market
+        self.features = self.market.select(*FEATURE_COLUMNS)
+        return self
+
     @property
     def daily_prices(self) -> DataFrame:
         return daily_prices_from(self.frame)
@@ -211,25 +256,28 @@ class Staged:
         return energy_mining_from(self.features)
 
     def prices_of(self, symbol: str) -> DataFrame:
-        return self.daily_prices.filter(F.col("symbol") == F.lit(symbol)).select("price_date", "close_price")
+        col = C.TICKER_COLUMN[symbol]
+        return self.market.filter(F.col(col).isNotNull()).select(
+            F.col("date").alias("price_date"), F.col(col).alias("close_price"))
 
     @property
     def gold(self) -> DataFrame:
         """Gold closes as stored: ``(price_date, gold_price)``."""
-        return self.prices_of(C.GOLD).withColumnRenamed("close_price", "gold_price")
+        return self.market.filter(F.col("gold_price").isNotNull()).select(
+            F.col("date").alias("price_date"), "gold_price")
 
     @property
     def stored_macro(self) -> DataFrame:
         """Macro indicators as stored: every value rounded to four places."""
-        m = self.macro_indicators
-        return m.select("indicator_date", *[round_half_away(c, 4).alias(c) for c in MACRO_TABLE_COLUMNS])
+        return self.market.filter("has_macro").select(
+            F.col("date").alias("indicator_date"), *[F.col(f"m_{c}").alias(c) for c in MACRO_TABLE_COLUMNS])
 
     @property
     def stored_energy(self) -> DataFrame:
         """Energy and mining rows as stored: values rounded to four places."""
-        e = self.energy_mining
-        vals = ["wti_oil", "brent_oil", "copper_price", "mining_cost_index", "gold_mining_margin"]
-        return e.select("record_date", *[round_half_away(c, 4).alias(c) for c in vals], "mining_bull_signal")
+        return self.market.filter("has_energy").select(
+            F.col("date").alias("record_date"), *[F.col(f"e_{c}").alias(c) for c in ENERGY_COLUMNS],
+            F.col("e_mining_bull_signal").alias("mining_bull_signal"))
 
 
 def write_staged(features: DataFrame, frame: DataFrame, base: str) -> dict[str, DataFrame]:

@@ -40,13 +40,10 @@ def events_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_dxy_fed_from(st: Staged) -> DataFrame:
-    dxy = st.prices_of(C.DXY).withColumnRenamed("close_price", "dxy_index")
-    macro = st.stored_macro.select(
-        F.col("indicator_date").alias("price_date"), "fed_rate", "treasury_10y", "inflation_yoy",
-        "real_rate_calc", "yield_curve_10y2y")
-    return st.gold.join(dxy, "price_date", "left").join(macro, "price_date", "left").select(
-        "price_date", "gold_price", "dxy_index", "fed_rate", "treasury_10y", "inflation_yoy",
-        "real_rate_calc", "yield_curve_10y2y")
+    m = st.market.filter(F.col("gold_price").isNotNull())
+    return m.select(F.col("date").alias("price_date"), "gold_price", "dxy_index",
+                    *[F.col(f"m_{c}").alias(c) for c in ("fed_rate", "treasury_10y", "inflation_yoy",
+                                                        "real_rate_calc", "yield_curve_10y2y")])
 
 
 def gold_dxy_fed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,9 +52,10 @@ def gold_dxy_fed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_during_events_from(st: Staged, events: DataFrame, as_of: dt.date) -> DataFrame:
-    sp = st.prices_of(C.SP500).withColumnRenamed("close_price", "sp500_price")
-    covered = interval_join(st.gold, "price_date", events, as_of, "inner", EVENT_COLUMNS)
-    return covered.join(sp, "price_date", "left").select(*EVENT_COLUMNS, "price_date", "gold_price", "sp500_price")
+    gold = st.market.filter(F.col("gold_price").isNotNull()).select(
+        F.col("date").alias("price_date"), "gold_price", F.col("sp500").alias("sp500_price"))
+    covered = interval_join(gold, "price_date", events, as_of, "inner", EVENT_COLUMNS)
+    return covered.select(*EVENT_COLUMNS, "price_date", "gold_price", "sp500_price")
 
 
 def gold_during_events(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -66,13 +64,23 @@ def gold_during_events(spark: SparkSession, source_dir: str, as_of: dt.date | No
     return gold_during_events_from(Staged(spark, source_dir), events_of(spark, source_dir), as_of)
 
 
+PREDICTOR_COLUMNS = ["fed_rate", "treasury_10y", "treasury_2y", "real_rate_calc", "yield_curve_10y2y",
+                     "inflation_yoy", "unemployment", "m2_supply"]
+
+
+def predictor_rows(st: Staged) -> DataFrame:
+    """Dates with both a stored macro row and a gold close, with the stored values and the row's other columns."""
+    rows = st.market.filter(F.col("gold_price").isNotNull() & F.col("has_macro"))
+    return rows.select(F.col("date").alias("indicator_date"), *[F.col(f"m_{c}").alias(c) for c in PREDICTOR_COLUMNS],
+                       "gold_price", "etf_signal", "vix_index")
+
+
 def macro_predictors_from(st: Staged) -> DataFrame:
-    joined = st.stored_macro.join(st.gold.withColumnRenamed("price_date", "indicator_date"), "indicator_date", "inner")
+    rows = predictor_rows(st)
     w = ordered((), "indicator_date")
     ret = pct_change(F.col("gold_price"), F.lag("gold_price", C.RETURN_ROWS).over(w))
-    return joined.select(
-        "indicator_date", "fed_rate", "treasury_10y", "treasury_2y", "real_rate_calc", "yield_curve_10y2y",
-        "inflation_yoy", "unemployment", "m2_supply", "gold_price",
+    return rows.select(
+        "indicator_date", *PREDICTOR_COLUMNS, "gold_price",
         round_half_away(ret, 4).alias("gold_return_1m"),
         flag(ret > F.lit(C.SURGE_PCT)).alias("gold_up5pct_signal"),
     )
@@ -84,12 +92,9 @@ def macro_predictors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def asset_panel_from(st: Staged) -> DataFrame:
-    cols = [(C.GOLD, "gold_price"), (C.SILVER, "silver_price"), (C.DXY, "dxy_index"),
-            (C.SP500, "sp500_price"), (C.VIX, "vix_index")]
-    prices = st.daily_prices.filter(F.col("symbol").isin([s for s, _ in cols]))
-    panel = prices.groupBy("price_date").agg(
-        *[F.max(F.when(F.col("symbol") == F.lit(s), F.col("close_price"))).alias(c) for s, c in cols])
-    return panel.filter(F.col("gold_price").isNotNull())
+    return st.market.filter(F.col("gold_price").isNotNull()).select(
+        F.col("date").alias("price_date"), "gold_price", "silver_price", "dxy_index",
+        F.col("sp500").alias("sp500_price"), "vix_index")
 
 
 def asset_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,8 +102,17 @@ def asset_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return asset_panel_from(Staged(spark, source_dir))
 
 
+def stored_energy_with_gold(st: Staged) -> DataFrame:
+    """Stored energy rows on dates with a gold close, with that close."""
+    rows = st.market.filter(F.col("has_energy") & F.col("gold_price").isNotNull())
+    return rows.select(F.col("date").alias("record_date"),
+                       *[F.col(f"e_{c}").alias(c) for c in ("wti_oil", "brent_oil", "copper_price",
+                                                           "mining_cost_index", "gold_mining_margin")],
+                       F.col("e_mining_bull_signal").alias("mining_bull_signal"), "gold_price")
+
+
 def energy_mining_crisis_from(st: Staged, events: DataFrame, as_of: dt.date) -> DataFrame:
-    energy = st.stored_energy.join(st.gold.withColumnRenamed("price_date", "record_date"), "record_date", "inner")
+    energy = stored_energy_with_gold(st)
     ev_cols = ["event_id", "event_name", "event_type", "impact_on_gold", "event_start", "event_end"]
     joined = interval_join(energy, "record_date", events.select(*ev_cols), as_of, "left",
                            ["event_id", "event_name", "event_type", "impact_on_gold"])
@@ -149,8 +163,7 @@ def period_return(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def macro_regime_from(st: Staged, threshold: float = 2.0) -> DataFrame:
     label = f"{threshold:.4f}"
-    rows = st.stored_macro.join(st.gold.withColumnRenamed("price_date", "indicator_date"), "indicator_date") \
-        .filter(F.col("fed_rate").isNotNull())
+    rows = predictor_rows(st).filter(F.col("fed_rate").isNotNull())
     regime = F.when(F.col("fed_rate") < F.lit(float(threshold)), F.lit(f"Fed < {label}%")) \
         .otherwise(F.lit(f"Fed >= {label}%"))
     return rows.groupBy(regime.alias("regime")).agg(
@@ -169,8 +182,7 @@ def macro_regime(spark: SparkSession, source_dir: str, threshold: float = 2.0) -
 
 
 def margin_history_from(st: Staged, p_start: dt.date, p_end: dt.date) -> DataFrame:
-    energy = st.stored_energy.filter(F.col("record_date").between(F.lit(p_start), F.lit(p_end)))
-    rows = energy.join(st.gold.withColumnRenamed("price_date", "record_date"), "record_date", "inner")
+    rows = stored_energy_with_gold(st).filter(F.col("record_date").between(F.lit(p_start), F.lit(p_end)))
     w = ordered((), "record_date")
     return rows.select(
         "record_date", "wti_oil", "copper_price", "mining_cost_index", "gold_mining_margin", "mining_bull_signal",

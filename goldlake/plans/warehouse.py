@@ -26,6 +26,7 @@ from goldlake.functions.columns import clean_text, round_half_away
 from goldlake.plans.market_frame import (
     STAGED_TABLES_SQL, Staged, collect_market_frame, derive_features, output_base, write_staged, write_table,
 )
+from goldlake.session import new_run_dir
 from goldlake.sources import landed
 from goldlake.sources.scans import CLEAN_SYMBOL_SQL, daily_closes
 
@@ -240,7 +241,9 @@ def refresh_warehouse(spark: SparkSession, warehouse: str, listing: DataFrame, s
 def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the staged tables into the stored warehouse and report each stored table's row count."""
     warehouse = output_base(spark, "warehouse_refresh", warehouse_dir)
-    st = Staged(spark, source_dir)
+    # The four staged tables are read from one written copy of the market rows, so the landed
+    # quotes are resolved once for all four loads.
+    st = Staged(spark, source_dir).materialize(new_run_dir(spark, "warehouse_refresh_market"))
     staged = {"daily_prices": st.daily_prices, "macro_indicators": st.macro_indicators,
               "etf_flows": st.etf_flows, "energy_mining": st.energy_mining}
     refresh_warehouse(spark, warehouse, landed.asset_listing(spark, source_dir), staged)
