@@ -111,3 +111,16 @@ def test_surge_alerts_do_not_depend_on_batching(spark, sf_small, tmp_path):
     closes = daily_quote_frame(landed.quote_bars(spark, sf_small)).filter(F.col("close").isNotNull())
     want = keyed_features_from(closes).filter("surge_flag = 1").select("symbol", "price_date", "close", "ret_21")
     assert same(batched, want)
+
+
+def test_regional_panel_equals_union_of_single_area_runs(spark, sf_mid):
+    from goldlake.plans.panels import regional_indicators_from
+    from goldlake.sources.scans import macro_series_frame
+    scan = macro_series_frame(landed.macro_obs(spark, sf_mid))
+    areas = [r.area for r in scan.select("area").distinct().collect()]
+    keyed = regional_indicators_from(scan)
+    parts = None
+    for a in areas:
+        one = regional_indicators_from(scan.filter(F.col("area") == a))
+        parts = one if parts is None else parts.unionByName(one)
+    assert len(areas) >= 2 and same(keyed, parts)

@@ -45,3 +45,11 @@ def test_scan_prunes_unused_columns(spark, sf_small):
     df = scans.daily_quote_scan(spark, sf_small)
     scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line][0]
     assert "open" not in scan and "volume" not in scan
+
+
+@pytest.mark.parametrize("fn", [views.gold_dxy_fed, views.asset_panel, views.macro_regime, analyses.asset_correlation,
+                                audits.table_high_water_marks, digest.kpi_snapshot], ids=lambda f: f.__name__)
+def test_views_resolve_the_landed_quotes_once(spark, sf_small, fn):
+    plan = fn(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "bar_ts#" in line]
+    assert len(scans) == 1
