@@ -21,7 +21,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldlake import config as C
 from goldlake.functions.columns import clean_text
 from goldlake.plans import views as V
 from goldlake.plans.market_frame import Staged

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from goldlake import config as C
 from goldlake.functions.columns import clean_text, safe_div
 from goldlake.plans.market_frame import STAGED_TABLES_SQL, Staged, output_base, write_table
 from goldlake.plans.views import resolve_as_of

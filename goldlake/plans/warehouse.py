@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goldlake import config as C
 from goldlake.functions.columns import clean_text, round_half_away
 from goldlake.plans.market_frame import (
     STAGED_TABLES_SQL, Staged, collect_market_frame, derive_features, output_base, write_staged, write_table,
