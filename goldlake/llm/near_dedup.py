@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldlake.llm.components import connected_components
-from goldlake.llm.stored import stored
+from goldlake.llm.stored import likely_rows, stored
 from goldlake.llm.word_arrays import BLANKS, hash_words, mix, separator_table, text_bytes
 
 SHINGLE_WORDS = 5
@@ -311,8 +311,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     classes = stored(compared.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.min_by("tokens", "doc_id").alias("tokens")), "near-classes")
 
     groups = connected_components(candidate_links(classes.select("doc", "tokens"), similarity)).withColumnRenamed("node", "doc")
-    texts = own.withColumnRenamed("doc_id", "doc").where(F.length("text") > 0).join(groups, "doc")
-    texts = stored(texts, "near-texts")
+    texts = own.withColumnRenamed("doc_id", "doc").where(F.length("text") > 0)
+    texts = stored(likely_rows(texts, groups, "doc").join(groups, "doc"), "near-texts")
     sizes = texts.groupBy("component").agg(F.sum(F.length("text")).alias("bytes")).where(F.col("bytes") > group_bytes)
     large = texts.join(sizes, "component", "left_semi")
     small = texts.join(sizes, "component", "left_anti")
