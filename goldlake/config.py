@@ -23,25 +23,6 @@ SEEDED_TICKERS: list[tuple[str, str]] = [
     ("HG=F", "copper_price"),
 ]
 
-# Asset category of each seeded ticker, as stored in the asset dimension.
-SEEDED_CATEGORIES: dict[str, str] = {
-    "GC=F": "precious_metal",
-    "SI=F": "precious_metal",
-    "PL=F": "precious_metal",
-    "PA=F": "precious_metal",
-    "DX-Y.NYB": "currency",
-    "^GSPC": "equity_index",
-    "^VIX": "equity_index",
-    "EURUSD=X": "currency",
-    "USDCNY=X": "currency",
-    "RUB=X": "currency",
-    "GLD": "etf",
-    "IAU": "etf",
-    "CL=F": "commodity",
-    "BZ=F": "commodity",
-    "HG=F": "commodity",
-}
-
 # The seven US macro series in collection order, with their wide-frame columns.
 MACRO_SERIES: list[tuple[str, str]] = [
     ("FEDFUNDS", "fed_rate"),

@@ -74,8 +74,7 @@ QUARANTINE_COLUMNS = ["run_id", "symbol", "bar_ts", "close", "landed_at"]
 
 def quarantine_split(bars: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantine, passed): unloadable landed rows with a reason each, and the rows passed on unchanged."""
-    rows = bars.select(*QUARANTINE_COLUMNS, clean_text("symbol").alias("_clean")).withColumn(
-        "close", nan_to_null("close"))
+    rows = bars.withColumn("_clean", clean_text("symbol")).withColumn("close", nan_to_null("close"))
     flagged = rows.join(broadcast_if_small(listed.select(F.col("symbol").alias("_clean"), F.lit(1).alias("_listed"))),
                         "_clean", "left")
     reasons = F.filter(F.array(
@@ -84,7 +83,7 @@ def quarantine_split(bars: DataFrame, listed: DataFrame) -> tuple[DataFrame, Dat
     ), lambda r: r.isNotNull())
     tagged = flagged.withColumn("_reasons", reasons)
     quarantine = tagged.select(*QUARANTINE_COLUMNS, F.explode("_reasons").alias("reason"))
-    passed = tagged.filter(F.size("_reasons") == 0).select(*QUARANTINE_COLUMNS)
+    passed = tagged.filter(F.size("_reasons") == 0).select(*bars.columns)
     return quarantine, passed
 
 

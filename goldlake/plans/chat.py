@@ -59,7 +59,8 @@ def register_views(spark: SparkSession, source_dir: str, as_of: dt.date | None =
     return list(tables)
 
 
-READ_ONLY = re.compile(r"^\s*(--[^\n]*\n\s*)*(select|with|values|table|show|describe|explain)\b", re.IGNORECASE)
+#: Functions that run arbitrary Java code from within a query.
+CODE_CALLS = re.compile(r"\b(try_reflect|reflect|java_method)`?\s*\(", re.IGNORECASE)
 
 DEFAULT_SQL = """
 SELECT year(price_date) AS year, count(*) AS gold_days, avg(gold_price) AS avg_gold_price,
@@ -70,11 +71,23 @@ GROUP BY year(price_date)
 
 
 def run_read_only(spark: SparkSession, sql: str) -> DataFrame:
-    """Run one read-only statement; anything that is not a query is refused."""
-    body = sql.strip().rstrip(";")
-    if not READ_ONLY.match(body) or ";" in body:
-        raise ValueError("only a single read-only query is accepted")
-    return spark.sql(body)
+    """Run one query; anything that writes, calls Java code or reads files by path is refused.
+
+    The text is first parsed as a subquery, a place where only a query can stand.
+    """
+    body = sql.strip().removesuffix(";")
+    if CODE_CALLS.search(body):
+        raise ValueError("functions that call Java code are not accepted")
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parsePlan(f"SELECT * FROM (\n{body}\n)")
+    except Exception as error:
+        raise ValueError("only a single read-only query is accepted") from error
+    by_path = spark.conf.get("spark.sql.runSQLOnFiles")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    try:
+        return spark.sql(body)
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", by_path)
 
 
 def sql_over_views(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL) -> DataFrame:

@@ -109,50 +109,29 @@ def escape_html(c: Column) -> Column:
                      F.lit(">"), F.lit("&gt;"))
 
 
-def _num(c: Column) -> Column:
-    return F.format_number(c, 2)
-
-
-def _or_na(c: Column, text: Column) -> Column:
-    return F.when(c.isNotNull(), text).otherwise(F.lit("N/A"))
+def _figure(name: str, sign: str = "") -> Column:
+    """A number with two places and its sign, or N/A."""
+    return F.coalesce(F.concat(F.format_number(F.col(name), 2), F.lit(sign)), F.lit("N/A"))
 
 
 def digest_text_from(snapshot: DataFrame, as_of: dt.date) -> DataFrame:
-    """Render the snapshot as the morning message: two-place numbers, N/A fallbacks, BULL or BEAR."""
-    pct = F.col("gold_pct_change")
-    gold_line = F.when(
-        F.col("gold_price").isNotNull() & pct.isNotNull(),
-        F.concat(F.lit("$"), _num(F.col("gold_price")), F.lit("  "),
-                 F.when(pct >= 0, F.lit("up +")).otherwise(F.lit("down ")), _num(pct), F.lit("%")),
-    ).otherwise(F.lit("N/A"))
-    has_macro = F.col("macro_date").isNotNull()
-    macro_block = F.when(has_macro, F.concat_ws(
-        "\n",
-        F.concat(F.lit("Fed Rate:   "), _or_na(F.col("fed_rate"), F.concat(_num(F.col("fed_rate")), F.lit("%")))),
-        F.concat(F.lit("Real Rate:  "), _or_na(F.col("real_rate_calc"),
-                                              F.concat(_num(F.col("real_rate_calc")), F.lit("%")))),
-        F.concat(F.lit("Inflation:  "), _or_na(F.col("inflation_yoy"),
-                                              F.concat(_num(F.col("inflation_yoy")), F.lit("%")))),
-    )).otherwise(F.lit("N/A"))
-    mining_block = F.when(F.col("mining_date").isNotNull(), F.concat_ws(
-        "\n",
-        F.concat(F.lit("Mining Margin: "), _or_na(F.col("gold_mining_margin"), _num(F.col("gold_mining_margin")))),
-        F.concat(F.lit("Signal:        "),
-                 F.when(F.col("mining_bull_signal") == 1, F.lit("BULL")).otherwise(F.lit("BEAR"))),
-    )).otherwise(F.lit("N/A"))
-    events = F.col("active_events")
-    event_block = F.when(F.size(events) > 0, F.concat(
-        F.lit("\n\n<b>Active Events</b>\n"),
-        F.array_join(F.transform(events, lambda x: F.concat(F.lit("• "), escape_html(x))), "\n"),
-    )).otherwise(F.lit(""))
-    text = F.concat(
-        F.lit("<b>Gold Morning Brief</b> — "), F.date_format(F.lit(as_of), "EEE, MMM dd yyyy"),
-        F.lit("\n\n<b>Gold Price</b>\n"), gold_line,
-        F.lit("\n\n<b>Macro</b>\n"), macro_block,
-        F.lit("\n\n<b>Mining</b>\n"), mining_block,
-        event_block,
-    )
-    return snapshot.select(F.lit(as_of).alias("as_of"), text.alias("message"))
+    """The snapshot as one short message: a sentence for the price, one for rates, one for miners, then events.
+
+    Numbers have two places, a missing one reads N/A, and the events only appear
+    when there are any.
+    """
+    signal = F.when(F.col("mining_date").isNull(), "N/A").when(F.col("mining_bull_signal") == 1, "BULL").otherwise("BEAR")
+    lines = [
+        F.concat(F.lit("<b>Gold on "), F.date_format(F.lit(as_of), "yyyy-MM-dd"), F.lit("</b>")),
+        F.concat(F.lit("Close "), _figure("gold_price", " USD"), F.lit(", change since the close before "),
+                 F.when(F.col("gold_pct_change") >= 0, F.lit("+")).otherwise(F.lit("")), _figure("gold_pct_change", "%")),
+        F.concat(F.lit("Policy rate "), _figure("fed_rate", "%"), F.lit(", after inflation "), _figure("real_rate_calc", "%"),
+                 F.lit("; prices over a year "), _figure("inflation_yoy", "%")),
+        F.concat(F.lit("Gold against mining cost "), _figure("gold_mining_margin"), F.lit(": "), signal),
+        F.when(F.size("active_events") > 0, F.concat(
+            F.lit("Under way: "), F.array_join(F.transform("active_events", escape_html), "; "))),
+    ]
+    return snapshot.select(F.lit(as_of).alias("as_of"), F.concat_ws("\n", *lines).alias("message"))
 
 
 def digest_text(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from goldlake.operators.timeseries import (
 )
 from goldlake.session import new_run_dir
 from goldlake.sources import landed
+from goldlake.sources.committed import new_folder, replace_table
 from goldlake.sources.scans import daily_quote_frame, macro_series_frame
 
 FRAME_SCHEMA = T.StructType(
@@ -51,9 +52,8 @@ FILLED_COLUMNS = C.MACRO_COLUMNS
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table to a fresh path and return it read back, which also cuts the lineage."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table in place of its previous content, if any, and return it read back."""
+    return replace_table(df, path)
 
 
 def output_base(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -354,7 +354,7 @@ def base_year_means(spark: SparkSession, source_dir: str, base_year: int = C.BAS
 def wide_csv_scan(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wide frame as header CSV and read it back with the frame's explicit schema."""
     base = output_base(spark, "wide_csv_scan", out_dir)
-    path = f"{base}/raw_frame_csv"
+    path = new_folder(spark, f"{base}/raw_frame_csv")
     market_frame(spark, source_dir).orderBy("date").write.option("header", True) \
         .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", "").csv(path)
     return spark.read.schema(FRAME_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd") \

@@ -4,7 +4,8 @@
 probability that gold's forward 21-row return exceeds 5 percent.  Features
 are the stored macro values and gold's trailing return; the split is
 chronological (the earliest ``train_fraction`` of dates train, the rest are
-held out), so no future information reaches the model.  Training is Spark
+held out), and a date whose outcome is only known in the held-out period teaches
+nothing, so no future information reaches the model.  Training is Spark
 ML's distributed logistic regression; every row of the view gets a
 probability, including the newest dates whose outcome is not known yet.
 """
@@ -33,7 +34,7 @@ def labelled_predictors(st: Staged, rows: int = C.RETURN_ROWS) -> DataFrame:
     mp = macro_predictors_from(st)
     w = ordered((), "indicator_date")
     fwd = pct_change(F.lead("gold_price", rows).over(w), F.col("gold_price"))
-    return mp.select("indicator_date", *FEATURES, fwd.alias("fwd_return"),
+    return mp.select("indicator_date", *FEATURES, fwd.alias("fwd_return"), F.lead("indicator_date", rows).over(w).alias("known_on"),
                      F.when(fwd.isNotNull(), (fwd > F.lit(C.SURGE_PCT)).cast("double")).alias("label"))
 
 
@@ -57,7 +58,8 @@ def gold_surge_classifier(spark: SparkSession, source_dir: str, train_fraction:
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=30),
     ])
-    train = data.filter((F.col("split") == "train") & F.col("label").isNotNull())
+    known = F.datediff(F.col("known_on"), F.lit("1970-01-01")) <= F.lit(cut_day)
+    train = data.filter(known & F.col("label").isNotNull())
     model = pipeline.fit(train)
     scored = model.transform(data)
     return scored.select("indicator_date", "split", "fwd_return", F.col("label").cast("int").alias("label"),

@@ -1,7 +1,8 @@
 """The stored warehouse: asset dimension, typed fact tables and incremental loads.
 
-Stored tables are Parquet folders under a warehouse folder.  Loads only ever
-append: unseen assets are inserted with ids continuing after the largest one,
+Stored tables are folders under a warehouse folder; each load adds one that
+counts once it is complete, so a load that stops half-way adds nothing and is
+made up for by the next one.  Loads only ever append: unseen assets are inserted with ids continuing after the largest one,
 and each fact table receives the staged rows dated strictly after its own
 latest stored date (its high-water mark).  A repeated load therefore adds
 nothing.  The mark is per table, not per asset, so late rows and revisions of
@@ -27,6 +28,7 @@ from goldlake.plans.market_frame import (
 )
 from goldlake.session import new_run_dir
 from goldlake.sources import landed
+from goldlake.sources.committed import append_rows, complete_folders, read_appended
 from goldlake.sources.scans import CLEAN_SYMBOL_SQL, daily_closes
 
 DEC15, DEC10, DEC8, DEC6, DEC20 = (T.DecimalType(15, 4), T.DecimalType(10, 4), T.DecimalType(8, 4),
@@ -78,9 +80,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def conform_fact_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The staged macro table cast to its declared stored types."""
-    return conform(Staged(spark, source_dir).macro_indicators, "macro_indicators")
+def conform_fact_types(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cast the four staged fact tables to their declared stored types and write them; returns the macro table."""
+    base = output_base(spark, "conform_fact_types", out_dir)
+    st = Staged(spark, source_dir).materialize(new_run_dir(spark, "conform_fact_types_market"))
+    ids = asset_dimension(spark, source_dir).select("symbol", "asset_id")
+    staged = {"macro_indicators": st.macro_indicators, "daily_prices": st.daily_prices.join(ids, "symbol"),
+              "etf_flows": st.etf_flows.join(ids, "symbol"), "energy_mining": st.energy_mining}
+    written = {table: write_table(conform(rows, table), f"{base}/{table}") for table, rows in staged.items()}
+    return written["macro_indicators"]
 
 
 # ---------------------------------------------------------------- assets
@@ -122,28 +130,18 @@ def insert_unseen_assets(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return number_assets(fresh, int(top))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    path = f"{warehouse}/{table}"
-    schema = stored_schema(table)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_appended(spark, f"{warehouse}/{table}", stored_schema(table))
 
 
 def append_stored(df: DataFrame, warehouse: str, table: str) -> None:
-    df.select(*[c for c, _ in STORED_TYPES[table]]).write.mode("append").parquet(f"{warehouse}/{table}")
+    append_rows(df.select(*[c for c, _ in STORED_TYPES[table]]), f"{warehouse}/{table}")
 
 
 def ensure_stored(spark: SparkSession, warehouse: str, table: str) -> None:
     """Create an empty stored table if it does not exist yet."""
-    if not path_exists(spark, f"{warehouse}/{table}"):
-        spark.createDataFrame([], stored_schema(table)).write.parquet(f"{warehouse}/{table}")
+    if not complete_folders(spark, f"{warehouse}/{table}"):
+        append_stored(spark.createDataFrame([], stored_schema(table)), warehouse, table)
 
 
 def load_assets(spark: SparkSession, warehouse: str, listing: DataFrame) -> None:
@@ -158,7 +156,7 @@ def asset_insert_if_absent(spark: SparkSession, source_dir: str, cutoff: dt.date
     warehouse = output_base(spark, "asset_insert_if_absent", out_dir)
     listing = landed.asset_listing(spark, source_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    append_stored(asset_dimension_from(listing.filter(F.col("listed_at") < cut)), warehouse, "assets")
+    load_assets(spark, warehouse, listing.filter(F.col("listed_at") < cut))
     load_assets(spark, warehouse, listing.filter(F.col("listed_at") >= cut))
     return read_stored(spark, warehouse, "assets")
 
@@ -193,21 +191,20 @@ def append_newer(spark: SparkSession, warehouse: str, table: str, batch: DataFra
 
 def incremental_append(spark: SparkSession, source_dir: str, target_end: dt.date = dt.date(2003, 12, 31),
                        batch_start: dt.date = dt.date(2003, 12, 1), out_dir: str | None = None) -> DataFrame:
-    """Append an overlapping staged batch of daily prices to a stored target under the strict mark.
+    """Append an overlapping staged batch to each stored fact table under its own strict mark.
 
-    The target holds staged prices through ``target_end``, the batch those
-    from ``batch_start``; only batch rows after the target's latest date are
-    appended.  Returns the target after the append.
+    The targets hold staged rows through ``target_end``, the batches those from
+    ``batch_start``; only batch rows after a target's latest date are appended.
+    Returns the daily prices after the append.
     """
     base = output_base(spark, "incremental_append", out_dir)
-    prices = Staged(spark, source_dir).daily_prices
-    path = f"{base}/daily_prices"
-    prices.filter(F.col("price_date") <= F.lit(target_end)).write.parquet(path)
-    target = spark.read.schema(prices.schema).parquet(path)
-    mark = target.agg(F.max("price_date")).first()[0]
-    batch = prices.filter(F.col("price_date") >= F.lit(batch_start))
-    newer_than_mark(batch, mark, "price_date").write.mode("append").parquet(path)
-    return spark.read.schema(prices.schema).parquet(path)
+    st = Staged(spark, source_dir).materialize(new_run_dir(spark, "incremental_append_market"))
+    for table, day in FACT_DATES.items():
+        staged: DataFrame = getattr(st, table)
+        for part in (staged.filter(F.col(day) <= F.lit(target_end)), staged.filter(F.col(day) >= F.lit(batch_start))):
+            mark = high_water_mark(read_appended(spark, f"{base}/{table}", staged.schema), day)
+            append_rows(newer_than_mark(part, mark, day), f"{base}/{table}")
+    return read_appended(spark, f"{base}/daily_prices", st.daily_prices.schema)
 
 
 def load_facts(spark: SparkSession, warehouse: str, staged: dict[str, DataFrame]) -> None:

@@ -19,9 +19,11 @@ def shared_dir(spark: SparkSession) -> str:
     must name one, as a machine-local folder is not visible to executors.
     """
     conf_dir = spark.conf.get(OUTPUT_CONF, None)
+    sc = spark.sparkContext
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(f"{conf_dir.rstrip('/')}/checkpoints")
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
     ck = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if ck:
         return ck.rstrip("/")

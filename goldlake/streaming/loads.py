@@ -6,10 +6,10 @@ batch-keyed store (see ``store``), and the stream checkpoint records which
 batches are done, so a restart neither repeats nor loses a batch.
 
 * ``stream_staged_prices`` appends the ten price tickers under the strict
-  per-table high-water mark, run by run in landing order.  Within a
-  micro-batch the runs are ordered by (landed_at, run_id) and the mark before
-  each run is the running maximum of the dates appended before it, so the
-  whole batch is one set-based job however many runs it holds.
+  per-table high-water mark, run by run in landing order.  The runs stored and
+  those of the micro-batch are ordered by (landed_at, run_id), and the mark of
+  each run is the running maximum of the dates of earlier runs, so a run may be
+  spread over several files, and a batch is one job however many runs it holds.
 * ``stream_current_closes`` keeps the current close per symbol and date: a
   streaming aggregation of ``max(struct(landed_at, close))`` whose updated
   keys are written per batch; the table is the latest value per key.
@@ -35,7 +35,8 @@ from goldlake.streaming.store import read_batches, write_batch
 
 STAGED_PRICE_SCHEMA = T.StructType([
     T.StructField("price_date", T.DateType()), T.StructField("symbol", T.StringType()),
-    T.StructField("close_price", T.DoubleType())])
+    T.StructField("close_price", T.DoubleType()), T.StructField("run_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampNTZType())])
 CLOSE_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("price_date", T.DateType()),
     T.StructField("close", T.DoubleType()), T.StructField("landed_at", T.TimestampNTZType())])
@@ -68,16 +69,15 @@ def _run_stream(stream: DataFrame, handler, checkpoint: str, output_mode: str =
     query.awaitTermination()
 
 
-def strict_mark_append(batch: DataFrame, mark) -> DataFrame:
-    """Rows of a batch of runs that the strict mark lets through, runs taken in landing order."""
+def strict_mark_append(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of a batch that the strict mark of their run lets through, runs taken in landing order."""
     rows = landed_quotes(batch).filter(F.col("symbol").isin(C.PRICE_TICKERS) & F.col("close").isNotNull())
-    runs = rows.groupBy("run_id").agg(F.min("landed_at").alias("_landed"), F.max("price_date").alias("_top"))
+    seen = rows.select("run_id", "landed_at", "price_date").unionByName(stored.select("run_id", "landed_at", "price_date"))
+    runs = seen.groupBy("run_id").agg(F.min("landed_at").alias("_landed"), F.max("price_date").alias("_top"))
     w = Window.orderBy("_landed", "run_id").rowsBetween(Window.unboundedPreceding, -1)
     prior = runs.select("run_id", F.max("_top").over(w).alias("_prior"))
-    if mark is not None:
-        prior = prior.withColumn("_prior", F.greatest(F.col("_prior"), F.lit(mark)))
     kept = rows.join(prior, "run_id").filter(F.col("_prior").isNull() | (F.col("price_date") > F.col("_prior")))
-    return kept.select("price_date", "symbol", F.col("close").alias("close_price"))
+    return kept.select("price_date", "symbol", F.col("close").alias("close_price"), "run_id", "landed_at")
 
 
 def stream_staged_prices(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
@@ -86,11 +86,10 @@ def stream_staged_prices(spark: SparkSession, source_dir: str, out_dir: str, max
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = read_batches(spark, store, STAGED_PRICE_SCHEMA, before=batch_id)
-        mark = stored.agg(F.max("price_date")).first()[0]
-        write_batch(strict_mark_append(batch, mark), store, batch_id)
+        write_batch(strict_mark_append(batch, stored), store, batch_id)
 
     _run_stream(landed_quote_stream(spark, source_dir, max_files), handle, f"{out_dir}/_checkpoints/daily_prices")
-    return read_batches(spark, store, STAGED_PRICE_SCHEMA).drop("batch_id")
+    return read_batches(spark, store, STAGED_PRICE_SCHEMA).select("price_date", "symbol", "close_price")
 
 
 def staged_stream_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

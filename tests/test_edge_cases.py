@@ -238,9 +238,9 @@ def _snapshot(spark, gold_rows):
 
 def test_digest_shows_price_change_and_escapes_names(spark):
     msg = D.digest_text_from(_snapshot(spark, [(D0, 2000.0), (D0 + dt.timedelta(1), 2020.0)]), D0).first().message
-    assert "$2,020.00" in msg and "+1.00%" in msg and "A&amp;B &lt;x&gt;" in msg
+    assert "Close 2,020.00 USD" in msg and "+1.00%" in msg and "A&amp;B &lt;x&gt;" in msg
     one = D.digest_text_from(_snapshot(spark, [(D0, 2000.0)]), D0).first().message
-    assert "<b>Gold Price</b>\nN/A" in one
+    assert "Close 2,000.00 USD, change since the close before N/A" in one and "Policy rate N/A" in one
 
 
 def test_half_away_rounding_and_exact_means(spark):

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from goldlake.plans import chat, digest, models, panels
@@ -85,9 +86,14 @@ def test_every_question_gets_an_answer(spark, sf_mid):
 
 def test_sql_over_views_is_read_only(spark, sf_small):
     assert chat.sql_over_views(spark, sf_small).count() > 0
-    for bad in ("DROP VIEW v_gold_dxy_fed", "select 1; drop view assets", "INSERT INTO assets SELECT * FROM assets"):
+    for bad in ("DROP VIEW v_gold_dxy_fed", "select 1; drop view assets", "INSERT INTO assets SELECT * FROM assets",
+                "WITH x AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '/nowhere' USING parquet SELECT * FROM x",
+                "select reflect('java.lang.System', 'currentTimeMillis')"):
         with pytest.raises(ValueError):
             chat.run_read_only(spark, bad)
+    with pytest.raises(AnalysisException):
+        chat.run_read_only(spark, f"select * from parquet.`{sf_small}/quote_bars.parquet`")
+    assert chat.run_read_only(spark, "select ';' as mark;").first().mark == ";"
     cols = chat.sql_over_views(spark, sf_small, "select * from v_macro_predictors").columns
     assert "gold_up5pct_signal" in cols
 
