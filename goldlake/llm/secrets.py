@@ -28,6 +28,9 @@ MARGIN = 12.0
 #: Documents whose words are the samples of ordinary strings; each also gives one random string.
 SAMPLE_DOCUMENTS = 2_000
 
+#: How many sightings of a character weigh as much as the general frequencies.
+LEAN = 5.0
+
 #: Character codes covered by the models, from "+" to "z".
 FIRST_CODE, CODES = 43, 80
 
@@ -57,21 +60,26 @@ def _pairs(token: Column) -> Column:
 
 
 def pair_ratios(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each character pair, from samples (token, is_secret); unseen pairs count as half seen.
+    """Log-likelihood ratio of each character pair, from samples (token, is_secret).
 
-    Each pair is compared as the second character given the first.  Tokens shorter
-    than two characters, null tokens and null labels teach nothing.
+    Each model gives the chance of the second character after the first.  Where it
+    has seen the first character seldom, it leans on how common the second is.
+    Tokens shorter than two characters, null tokens and null labels teach nothing.
     """
     counted = (
         samples.where(F.col("token").rlike(f"^[{TOKEN_CHARACTERS}]{{2,}}$") & F.col("is_secret").isNotNull())
         .select("is_secret", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("is_secret", "pair").count().collect()
     )
-    seen = {(r.is_secret, r.pair): r["count"] for r in counted}
-    after: dict[tuple, int] = {}
-    for (secret, pair), n in seen.items():
-        after[secret, pair // CODES] = after.get((secret, pair // CODES), 0) + n
-    likely = lambda secret, pair: math.log((seen.get((secret, pair), 0) + 0.5) / (after.get((secret, pair // CODES), 0) + 0.5 * CODES))
-    return [round(likely(True, pair) - likely(False, pair), 4) for pair in range(CODES * CODES)]
+    logs = {}
+    for secret in (True, False):
+        seen = [[0] * CODES for _ in range(CODES)]
+        for row in counted:
+            if row.is_secret == secret:
+                seen[row.pair // CODES][row.pair % CODES] = row["count"]
+        common = [sum(column) + 0.5 for column in zip(*seen)]
+        common = [n / sum(common) for n in common]
+        logs[secret] = [math.log((n + LEAN * c) / (sum(row) + LEAN)) for row in seen for n, c in zip(row, common)]
+    return [round(a - b, 4) for a, b in zip(logs[True], logs[False])]
 
 
 def random_spans(text: Column, ratios: list[float], margin: float = MARGIN) -> Column:
