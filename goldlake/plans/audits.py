@@ -8,14 +8,14 @@ with map-side partial combining; none gathers a key's rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldlake import config as C
 from goldlake.functions.columns import clean_text, nan_to_null
 from goldlake.plans.market_frame import STAGED_TABLES_SQL, Staged, output_base, write_table
 from goldlake.sources import landed
-from goldlake.sources.scans import CLEAN_SYMBOL_SQL, landed_macro, landed_quotes
+from goldlake.sources.scans import CLEAN_SYMBOL_SQL, daily_quote_frame, landed_macro, landed_quotes
 
 BROADCAST_KEYS = 2_000_000
 
@@ -100,19 +100,51 @@ def quote_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None =
     return out
 
 
-def quote_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every instrument-day whose landed closes disagree, with the first and the final value."""
-    q = landed_quotes(landed.quote_bars(spark, source_dir)).filter(F.col("close").isNotNull())
-    per_value = q.groupBy("symbol", "price_date", "close").agg(
+def revisions(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key whose landed values disagree: rows, distinct values, and the first and the final value with their times."""
+    per_value = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(
         F.count(F.lit(1)).alias("c"), F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi"))
-    per_day = per_value.groupBy("symbol", "price_date").agg(
+    per_key = per_value.groupBy(*keys).agg(
         F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
-        F.min(F.struct(F.col("lo").alias("t"), F.col("close").alias("v"))).alias("_first"),
-        F.max(F.struct(F.col("hi").alias("t"), F.col("close").alias("v"))).alias("_final"))
-    return per_day.filter(F.col("n_distinct") >= 2).select(
-        "symbol", "price_date", "n_rows", "n_distinct",
-        F.col("_first.v").alias("first_close"), F.col("_first.t").alias("first_landed_at"),
-        F.col("_final.v").alias("final_close"), F.col("_final.t").alias("final_landed_at"))
+        F.min(F.struct(F.col("lo").alias("t"), F.col(value).alias("v"))).alias("_first"),
+        F.max(F.struct(F.col("hi").alias("t"), F.col(value).alias("v"))).alias("_final"))
+    return per_key.filter(F.col("n_distinct") >= 2).select(
+        *keys, "n_rows", "n_distinct",
+        F.col("_first.v").alias(f"first_{value}"), F.col("_first.t").alias("first_landed_at"),
+        F.col("_final.v").alias(f"final_{value}"), F.col("_final.t").alias("final_landed_at"))
+
+
+def quote_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every instrument-day whose landed closes disagree, with the first and the final value."""
+    return revisions(landed_quotes(landed.quote_bars(spark, source_dir)), ["symbol", "price_date"], "close")
+
+
+def macro_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every macro series and observation date whose landed values disagree, with the first and the final value."""
+    rows = landed.macro_obs(spark, source_dir).withColumn("value", nan_to_null("value"))
+    return revisions(rows, ["series", "obs_date"], "value")
+
+
+def close_gap_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every instrument, each run of market days between two of its closes on which it has none.
+
+    A market day is a date on which any instrument has a close.  The days are
+    numbered, so a gap is a jump between the numbers of neighbouring closes and no
+    missing day has to be listed.
+    """
+    closes = daily_quote_frame(landed.quote_bars(spark, source_dir))
+    days = closes.filter(F.col("close").isNotNull()).select("price_date").distinct()
+    # One row per calendar date, however many instruments there are.
+    days = days.select("price_date", F.row_number().over(Window.orderBy("price_date")).alias("day"))
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    own = closes.join(days, "price_date").withColumn("empty", F.count_if(F.col("close").isNull()).over(by_day))
+    own = own.filter(F.col("close").isNotNull()).select(
+        "symbol", "day", "empty", F.lag("day").over(by_day).alias("before"), F.lag("empty").over(by_day).alias("empty_before"))
+    gaps = own.filter(F.col("day") > F.col("before") + 1).select(
+        "symbol", (F.col("before") + 1).alias("start"), (F.col("day") - 1).alias("end"), (F.col("empty") - F.col("empty_before")).alias("n_empty"))
+    first, last = (days.select(F.col("day").alias(n), F.col("price_date").alias(f"gap_{n}")) for n in ("start", "end"))
+    return gaps.join(first, "start").join(last, "end").select(
+        "symbol", "gap_start", "gap_end", (F.col("end") - F.col("start") + 1).cast("long").alias("n_days"), F.col("n_empty").cast("long").alias("n_empty"))
 
 
 def run_landing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,6 +244,26 @@ select symbol, price_date, count(*) as n_rows, count(distinct close) as n_distin
 from q group by all having count(distinct close) >= 2
 """
 
+MACRO_REVISION_REPORT_SQL = """
+select series, obs_date, count(*) as n_rows, count(distinct value) as n_distinct,
+  arg_min(value, (landed_at, value)) as first_value, min(landed_at) as first_landed_at,
+  arg_max(value, (landed_at, value)) as final_value, max(landed_at) as final_landed_at
+from macro_obs where value is not null and not isnan(value)
+group by all having count(distinct value) >= 2
+"""
+
+CLOSE_GAP_RANGES_SQL = f"""
+with q as (select {_CLEAN} as symbol, cast(bar_ts as date) as d, max(case when not isnan(close) then 1 else 0 end) as has from quote_bars group by all),
+market as (select distinct d from q where has = 1),
+life as (select symbol, min(d) as a, max(d) as b from q where has = 1 group by symbol),
+grid as (
+  select symbol, m.d, coalesce(q.has, 0) as has, q.has is not null as landed
+  from life join market m on m.d between a and b left join q using (symbol, d)
+), runs as (select *, sum(has) over (partition by symbol order by d) as run from grid)
+select symbol, min(d) as gap_start, max(d) as gap_end, count(*) as n_days, count(*) filter (where landed) as n_empty
+from runs where has = 0 group by symbol, run
+"""
+
 RUN_LANDING_SUMMARY_SQL = f"""
 with q as (select run_id, {_CLEAN} as symbol, cast(bar_ts as date) as price_date from quote_bars),
 qa as (
