@@ -5,10 +5,13 @@ centroids.  Every vector enters the list of its nearest centroid, and vectors ne
 a boundary enter the neighbouring lists too.  Centroids are searched through a
 graph held in memory.  A query reads the lists whose centroids are not much
 farther than the nearest one; how much is set by measuring recall on the sample.
+Neighbouring lists are stored together in cells, and a query gets one answer from
+each cell, however many of its lists it reads.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +26,10 @@ NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000
 #: Vectors per list, as long as the sample can carry so many lists.
 LIST_ROWS = 400
-#: Vectors of a list, and queries that read it, that one task compares; longer lists and more queries are split.
-PART_ROWS, BLOCK_QUERIES = 4_000, 4_000
+#: Bytes of vectors of a cell, and queries that read it, that one task compares; larger cells and more queries are split.
+PART_BYTES, BLOCK_QUERIES = 64 << 20, 4_000
+#: Cells of a small table, for several tasks to share the work.
+LEAST_CELLS = 8
 #: A vector also enters lists whose centroid is at most so much farther than its nearest one, up to so many.
 BOUNDARY_RATIO, COPIES = 1.02, 3
 #: Recall the reading of lists is set to on the sample.
@@ -32,21 +37,24 @@ TARGET_RECALL = 0.97
 GRAPH_LINKS = 16
 
 
+def balanced_parts(sample: np.ndarray, lists: int) -> list[np.ndarray]:
+    """Equal parts of neighbours, each cut off along the line between two means of what it is cut from."""
+    if lists < 2 or len(sample) < 2:
+        return [sample]
+    ends = sample[[0, int(np.argmin(sample @ sample[0]))]]
+    for _ in range(4):
+        near = (sample @ (ends[1] - ends[0])) > 0
+        if near.all() or not near.any():
+            break
+        ends = np.stack([sample[~near].mean(axis=0), sample[near].mean(axis=0)])
+    order = np.argsort(sample @ (ends[1] - ends[0]), kind="stable")
+    cut = len(sample) * (lists // 2) // lists
+    return balanced_parts(sample[order[:cut]], lists // 2) + balanced_parts(sample[order[cut:]], lists - lists // 2)
+
+
 def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
-    """Means of equal parts: each part is halved at the median along the line between two of its own means."""
-    parts = [sample]
-    while len(parts) < lists and len(parts[0]) > 1:
-        part = parts.pop(0)
-        ends = part[[0, int(np.argmin(part @ part[0]))]]
-        for _ in range(4):
-            near = (part @ (ends[1] - ends[0])) > 0
-            if near.all() or not near.any():
-                break
-            ends = np.stack([part[~near].mean(axis=0), part[near].mean(axis=0)])
-        order = np.argsort(part @ (ends[1] - ends[0]), kind="stable")
-        parts += [part[order[:len(part) // 2]], part[order[len(part) // 2:]]]
-        parts.sort(key=len, reverse=True)
-    means = np.stack([p.mean(axis=0) for p in parts])
+    """Unit means of equal parts of the sample; parts that follow each other are neighbours."""
+    means = np.stack([part.mean(axis=0) for part in balanced_parts(sample, lists)])
     return means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
 
 
@@ -139,39 +147,69 @@ def usable(vector) -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _enter_lists(index: dict, query: bool):
+def _enter_lists(index: dict, cells: int, query: bool):
+    """One row per vector and cell, with the lists of the cell that the vector enters or the query reads."""
     ratio, most = (index["ratio"], index["most"]) if query else (BOUNDARY_RATIO, COPIES)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, lists = _lists(_lifted(_matrix(batch.column(1)), index["longest"], query), index, ratio, most) if batch.num_rows else (np.zeros(0, np.int64),) * 2
-            chosen = pa.array(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(lists), batch.column(0).take(chosen), batch.column(1).take(chosen)], names=["list", "vec_id", "vector"])
+        for whole in batches:
+            for lo in range(0, whole.num_rows, 1024):
+                batch = whole.slice(lo, 1024)
+                rows, lists = _lists(_lifted(_matrix(batch.column(1)), index["longest"], query), index, ratio, most)
+                place = rows * cells + lists * cells // len(index["centroids"])
+                order = np.argsort(place, kind="stable")
+                place, lists = place[order], lists[order]
+                start = np.flatnonzero(np.diff(place, prepend=-1))
+                row, cell = np.divmod(place[start], cells)
+                grouped = pa.ListArray.from_arrays(pa.array(np.append(start, len(place)), pa.int32()), pa.array(lists, pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cell, pa.int32()), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), grouped],
+                    names=["cell", "vec_id", "vector", "lists"])
 
     return enter
 
 
+def _by_list(table: pa.Table) -> dict[int, np.ndarray]:
+    """Numbers of a table's rows, for each list they name."""
+    column = table.column("lists").combine_chunks()
+    row, lists = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy()), column.flatten().to_numpy()
+    order = np.argsort(lists, kind="stable")
+    names, start = np.unique(lists[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(row[order], start[1:])))
+
+
 def _compare(count: int):
-    """The best ``count`` vectors of one part of a list for each query that reads it."""
+    """The best ``count`` vectors of one part of a cell for each query that reads it."""
+    # No vector has more than count + 1 equals, each in up to COPIES lists, so ties at the end fit into this many.
+    keep = COPIES * (2 * count + 2)
 
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         out = []
         if vectors.num_rows and queries.num_rows:
-            own, asked = (_matrix(t.column("vector").combine_chunks()) for t in (vectors, queries))
+            flat = vectors.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            own, asked = flat.reshape(vectors.num_rows, -1), _matrix(queries.column("vector").combine_chunks())
             own_ids, asked_ids = (t.column("vec_id").to_numpy() for t in (vectors, queries))
-            # No vector has more than count + 1 copies, so ties at the end fit into this many.
-            keep = min(len(own), 2 * count + 2)
+            best, score = np.zeros((len(asked), keep), np.int64), np.full((len(asked), keep), -np.inf)
+            readers = _by_list(queries)
+            for name, members in _by_list(vectors).items():
+                reader = readers.get(name, ())
+                for lo in range(0, len(members) if len(reader) else 0, 2048):
+                    some = members[lo:lo + 2048]
+                    both = np.concatenate([score[reader], asked[reader] @ own[some].astype(np.float64).T], axis=1)
+                    top = np.argpartition(-both, keep - 1, axis=1)[:, :keep]
+                    score[reader] = np.take_along_axis(both, top, axis=1)
+                    best[reader] = np.where(top < keep, np.take_along_axis(best[reader], np.minimum(top, keep - 1), axis=1), some[np.maximum(top - keep, 0)])
             for lo in range(0, len(asked), 256):
-                part = asked[lo:lo + 256]
-                best = np.argpartition(-(part @ own.T), keep - 1, axis=1)[:, :keep]
+                part, rows, own_id = asked[lo:lo + 256], best[lo:lo + 256], asked_ids[lo:lo + 256, None]
                 # Summed pair by pair, so that equal vectors get equal scores.
-                score = (part[:, None, :] * own[best]).sum(axis=2)
-                score[own_ids[best] == asked_ids[lo:lo + 256, None]] = -np.inf
-                order = np.lexsort((own_ids[best], -score), axis=1)[:, :count]
-                row = np.arange(len(part))[:, None]
-                found = np.stack([np.broadcast_to(asked_ids[lo:lo + 256, None], order.shape), own_ids[best][row, order]])
-                real = np.isfinite(score[row, order])
-                out.append((found[0][real], found[1][real], score[row, order][real]))
+                exact = (part[:, None, :] * own[rows]).sum(axis=2)
+                exact[np.isinf(score[lo:lo + 256]) | (own_ids[rows] == own_id)] = -np.inf
+                order = np.lexsort((own_ids[rows], -exact), axis=1)
+                ids, exact = np.take_along_axis(own_ids[rows], order, axis=1), np.take_along_axis(exact, order, axis=1)
+                real = np.isfinite(exact)
+                real[:, 1:] &= (ids[:, 1:] != ids[:, :-1]) | (exact[:, 1:] != exact[:, :-1])
+                real &= np.cumsum(real, axis=1) <= count
+                out.append((np.broadcast_to(own_id, ids.shape)[real], ids[real], exact[real]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], map(pa.array, columns))))
 
@@ -201,19 +239,21 @@ def nearest_neighbours(embeddings: DataFrame, queries, count: int = NEIGHBOURS)
 
     copies = Window.partitionBy("vector").orderBy("vec_id")
     listed = valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1).select("vec_id", "vector")
-    schema = f"list long, vec_id long, vector {valid.schema['vector'].dataType.simpleString()}"
-    lists = stored(listed.mapInArrow(_enter_lists(index, False), schema), "vector-lists")
-    reads = stored(valid.where("asked").select("vec_id", "vector").mapInArrow(_enter_lists(index, True), schema), "vector-reads")
-    # One row per list, of which there are fewer than sampled vectors.
+    schema = f"cell int, vec_id long, vector {valid.schema['vector'].dataType.simpleString()}, lists array<int>"
+    part_rows = max(1, PART_BYTES // (4 * shape.length))
+    cells = max(LEAST_CELLS, math.ceil(2 * shape.rows / part_rows))
+    lists = stored(listed.mapInArrow(_enter_lists(index, cells, False), schema), "vector-lists")
+    reads = stored(valid.where("asked").select("vec_id", "vector").mapInArrow(_enter_lists(index, cells, True), schema), "vector-reads")
+    # One row per cell, of which there are no more than lists.
     pieces = (
-        lists.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-        .join(reads.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks")), "list")
+        lists.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+        .join(reads.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks")), "cell")
     )
     part, block = (F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int") for n in ("parts", "blocks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    lists = lists.join(F.broadcast(pieces), "list").select("list", part.alias("part"), every("blocks").alias("block"), "vec_id", "vector")
-    reads = reads.join(F.broadcast(pieces), "list").select("list", every("parts").alias("part"), block.alias("block"), "vec_id", "vector")
-    cell = ["list", "part", "block"]
+    lists = lists.join(F.broadcast(pieces), "cell").select("cell", part.alias("part"), every("blocks").alias("block"), "vec_id", "vector", "lists")
+    reads = reads.join(F.broadcast(pieces), "cell").select("cell", every("parts").alias("part"), block.alias("block"), "vec_id", "vector", "lists")
+    cell = ["cell", "part", "block"]
     found = lists.groupBy(*cell).cogroup(reads.groupBy(*cell)).applyInArrow(_compare(count), "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
