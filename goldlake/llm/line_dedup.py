@@ -24,6 +24,8 @@ from goldlake.llm.stored import stored
 from goldlake.llm.word_arrays import BLANKS
 
 MIN_DOCUMENTS = 10
+#: Tasks over which the undecided places of one line are spread.
+SALTS = 32
 
 _LINES = "h1 long, h2 long, doc string, line int"
 _DECISIONS = "h1 long, h2 long, doc string, line int, new_doc int, open boolean"
@@ -101,7 +103,9 @@ def line_keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_
         .agg(F.sum("new_doc").alias("documents"), F.min(F.struct("doc", "line")).alias("first"))
         .where(F.col("documents") >= min_documents)
     )
-    late = undecided.join(totals, ["h1", "h2"])
+    # A line that very many documents share meets its total in several tasks.
+    late = undecided.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int")).join(
+        totals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["h1", "h2", "salt"])
     if keep_first:
         late = late.where(F.struct("doc", "line") != F.col("first"))
     dropped = decisions.where(~F.col("open")).select("doc", "line").unionByName(late.select("doc", "line"))
