@@ -110,12 +110,14 @@ def find_secrets(docs: DataFrame, samples: DataFrame, text_column: str = "text")
 def labelled_strings(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Samples (token, is_secret): words of some documents, and as many documents' ids turned into random strings.
 
-    Takes the documents with the smallest hash of their id.  Words that hold a
-    digit are left out, since they may be secrets themselves.
+    Takes the ids with the smallest hash, and the words of all rows with those ids.
+    Words that hold a digit are left out, since they may be secrets themselves.
     """
-    some = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("draw")).orderBy("draw", "doc_id").limit(rows)
+    # Only ids are sorted; there are at most ``rows`` of them left to broadcast.
+    chosen = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     digest = F.sha2(F.col("doc_id").cast("string"), 256)
-    random = some.select(F.explode(F.array(F.base64(F.unhex(digest)), digest, F.upper(F.substring(F.base64(F.unhex(digest)), 1, 24)))).alias("token"), F.lit(True).alias("is_secret"))
+    random = chosen.select(F.explode(F.array(F.base64(F.unhex(digest)), digest, F.upper(F.substring(F.base64(F.unhex(digest)), 1, 24)))).alias("token"), F.lit(True).alias("is_secret"))
+    some = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     words = some.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z_-]{4,}"), F.lit(0))).alias("token"), F.lit(False).alias("is_secret"))
     return random.unionByName(words)
 
