@@ -85,16 +85,16 @@ def exact_rounded_mean(c: str | Column, places: int = 4, over=None, input_places
     and summed as integers; the quotient is then rounded in integer units, so a
     mean that lands exactly on a tie (common for means of four-place values)
     is decided exactly rather than by floating-point summation order.  ``over``
-    turns it into a window expression.  Sums must stay below 2^53 units.
+    turns it into a window expression.  Sums are decimals, so only a single
+    value of 2^63 units or more is out of range.
     """
     c = col_(c)
     in_places = places if input_places is None else input_places
     in_scale = float(10**in_places)
     step = 10 ** (in_places - places)
-    units = (F.signum(c) * F.floor(F.abs(c) * F.lit(in_scale) + F.lit(0.5))).cast("long")
+    units = (F.signum(c) * F.floor(F.abs(c) * F.lit(in_scale) + F.lit(0.5))).cast("decimal(28,0)")
     s, n = F.sum(units), F.count(units)
     if over is not None:
         s, n = s.over(over), n.over(over)
-    denom = F.lit(2 * step) * n
-    rounded = F.signum(s) * F.floor((F.lit(2) * F.abs(s) + F.lit(step) * n) / denom)
-    return F.when(n > 0, rounded / F.lit(float(10**places)) + F.lit(0.0))
+    size = F.call_function("div", F.lit(2) * F.abs(s) + F.lit(step) * n, F.lit(2 * step) * n)
+    return F.when(n > 0, F.when(s < 0, -size).otherwise(size) / F.lit(float(10**places)))

@@ -1,9 +1,10 @@
 """SQL over the stored tables and views, and answers to chat questions.
 
-``register_views`` publishes the stored tables (conformed types) and the five
-analytical views as temporary views; ``sql_over_views`` runs caller-supplied
-read-only SQL against them, as the chat front end does for generated
-questions.
+``register_views`` publishes the stored tables (conformed types), the five
+analytical views and the three reports, which take arguments, under names that
+SQL can use; ``register_stored_views`` does so for a warehouse that the loads
+keep.  ``sql_over_views`` runs caller-supplied read-only SQL against them, as
+the chat front end does for generated questions.
 
 ``nl_question_answer`` answers the chat log's questions without a hosted
 model: each question is matched to an intent by pattern (English, Spanish,
@@ -17,14 +18,16 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldlake import config as C
 from goldlake.functions.columns import clean_text
 from goldlake.plans import views as V
 from goldlake.plans.market_frame import Staged
-from goldlake.plans.warehouse import asset_dimension_from, conform
+from goldlake.plans.warehouse import asset_dimension_from, conform, read_stored, stored_market
 from goldlake.session import new_run_dir
 from goldlake.sources import landed
 
@@ -41,13 +44,38 @@ def register_views(spark: SparkSession, source_dir: str, as_of: dt.date | None =
     events = landed.event_entries(spark, source_dir)
     assets = asset_dimension_from(landed.asset_listing(spark, source_dir))
     ids = assets.select("symbol", "asset_id")
-    tables = {
+    return publish({
         "assets": assets,
         "daily_prices": conform(st.daily_prices.join(ids, "symbol"), "daily_prices"),
         "macro_indicators": conform(st.macro_indicators, "macro_indicators"),
         "market_events": conform(events, "market_events"),
         "etf_flows": conform(st.etf_flows.join(ids, "symbol"), "etf_flows"),
         "energy_mining": conform(st.energy_mining, "energy_mining"),
+    }, st, as_of)
+
+
+def register_stored_views(spark: SparkSession, warehouse: str, as_of: dt.date | None = None) -> list[str]:
+    """Register the tables stored in a warehouse folder and the views over them; returns their names.
+
+    Nothing is derived again from landed rows.  Open events last until ``as_of``,
+    by default the latest stored gold date.
+    """
+    st = StoredMarket(stored_market(spark, warehouse))
+    if as_of is None:
+        as_of = st.market.filter("gold_price IS NOT NULL").agg(F.max("date")).first()[0] or C.DEFAULT_START
+    return publish({t: read_stored(spark, warehouse, t) for t in TABLE_NAMES}, st, as_of)
+
+
+@dataclass
+class StoredMarket:
+    """Wide market rows for the views, read from stored tables."""
+
+    market: DataFrame
+
+
+def publish(tables: dict[str, DataFrame], st: Staged | StoredMarket, as_of: dt.date) -> list[str]:
+    events = tables["market_events"]
+    tables = tables | {
         "v_gold_dxy_fed": V.gold_dxy_fed_from(st),
         "v_gold_during_events": V.gold_during_events_from(st, events.select(*V.EVENT_COLUMNS), as_of),
         "v_macro_predictors": V.macro_predictors_from(st),
@@ -56,9 +84,43 @@ def register_views(spark: SparkSession, source_dir: str, as_of: dt.date | None =
     }
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+    for report in REPORTS_SQL:
+        events.sparkSession.sql(report)
     return list(tables)
 
 
+#: The three reports as table functions: ``SELECT * FROM gold_period_return(DATE'2008-01-01', DATE'2008-12-31')``.
+REPORTS_SQL = [
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION gold_period_return(p_start DATE, p_end DATE)
+RETURNS TABLE (period_start DATE, period_end DATE, gold_price_start DOUBLE, gold_price_end DOUBLE,
+               absolute_return DOUBLE, return_pct DOUBLE)
+RETURN SELECT p_start, p_end, a.gold_price, b.gold_price, round(b.gold_price - a.gold_price, 4),
+              round((try_divide(b.gold_price, a.gold_price) - 1) * 100, 4)
+FROM (SELECT min_by(gold_price, price_date) AS gold_price FROM v_gold_dxy_fed WHERE price_date >= p_start) a
+CROSS JOIN (SELECT max_by(gold_price, price_date) AS gold_price FROM v_gold_dxy_fed WHERE price_date <= p_end) b
+""",
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION gold_by_fed_rate(threshold DOUBLE)
+RETURNS TABLE (below_threshold BOOLEAN, trading_days BIGINT, avg_gold_price DOUBLE, min_gold_price DOUBLE,
+               max_gold_price DOUBLE, avg_inflation_yoy DOUBLE, avg_real_rate DOUBLE)
+RETURN SELECT below, count(*), round(avg(gold_price), 2), round(min(gold_price), 2), round(max(gold_price), 2),
+              round(avg(inflation_yoy), 4), round(avg(real_rate_calc), 4)
+FROM (SELECT fed_rate < threshold AS below, * FROM v_macro_predictors WHERE fed_rate IS NOT NULL)
+GROUP BY below
+""",
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION mining_margins(p_start DATE, p_end DATE)
+RETURNS TABLE (record_date DATE, gold_price DOUBLE, mining_cost_index DOUBLE, gold_mining_margin DOUBLE,
+               margin_30d_avg DOUBLE)
+RETURN SELECT record_date, gold_price, mining_cost_index, gold_mining_margin,
+              round(avg(gold_mining_margin) OVER (ORDER BY record_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 4)
+FROM energy_mining JOIN v_gold_dxy_fed ON price_date = record_date
+WHERE record_date BETWEEN p_start AND p_end
+""",
+]
+
+
 #: Functions that run arbitrary Java code from within a query.
 CODE_CALLS = re.compile(r"\b(try_reflect|reflect|java_method)`?\s*\(", re.IGNORECASE)
 
@@ -90,9 +152,16 @@ def run_read_only(spark: SparkSession, sql: str) -> DataFrame:
         spark.conf.set("spark.sql.runSQLOnFiles", by_path)
 
 
-def sql_over_views(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL) -> DataFrame:
-    """Run caller-supplied read-only SQL against the stored tables and the five views."""
-    register_views(spark, source_dir)
+def sql_over_views(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL,
+                   warehouse_dir: str | None = None) -> DataFrame:
+    """Run caller-supplied read-only SQL against the stored tables, the five views and the three reports.
+
+    They are read from ``warehouse_dir`` if given, else built from the landed rows.
+    """
+    if warehouse_dir:
+        register_stored_views(spark, warehouse_dir)
+    else:
+        register_views(spark, source_dir)
     return run_read_only(spark, sql)
 
 
@@ -126,8 +195,9 @@ INTENT_SQL: dict[str, str] = {
         FROM macro_indicators WHERE yield_curve_10y2y IS NOT NULL""",
     "negative_real_rate": """
         SELECT CAST(NULL AS INT) AS param,
-               concat('Gold averaged $', format_number(avg(gold_price), 2), ' over ', cast(count(*) AS STRING),
-                      ' days with a negative real rate') AS answer
+               CASE WHEN count(*) = 0 THEN 'There was no day with a negative real rate'
+                    ELSE concat('Gold averaged $', format_number(avg(gold_price), 2), ' over ',
+                                cast(count(*) AS STRING), ' days with a negative real rate') END AS answer
         FROM v_gold_dxy_fed WHERE real_rate_calc < 0""",
     "crisis_gold": """
         WITH per AS (
@@ -223,6 +293,7 @@ def nl_question_answer(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = q.join(a, (q["intent"] == a["_a_intent"]) & q["param"].eqNullSafe(a["_a_param"]), "left")
     return joined.select(
         "chat_id", "received_at", "question", "intent", "param",
-        F.try_element_at(templates, F.col("intent")).alias("sql"),
+        F.concat(F.lit("SELECT answer FROM ("), F.try_element_at(templates, F.col("intent")), F.lit(") WHERE param <=> "),
+                 F.coalesce(F.col("param").cast("string"), F.lit("NULL"))).alias("sql"),
         F.coalesce(F.col("answer"), F.when(F.col("intent").isNotNull(), F.lit("No data for that period."))
                    .otherwise(F.lit(FALLBACK))).alias("answer"))

@@ -19,20 +19,20 @@ from goldlake.operators.intervals import interval_join
 from goldlake.operators.timeseries import asof_lookup, ordered, trailing
 from goldlake.plans.market_frame import STAGED_TABLES_SQL, Staged
 from goldlake.sources import landed
-from goldlake.sources.scans import daily_quote_frame
+from goldlake.sources.scans import landed_quotes
 
 EVENT_COLUMNS = ["event_id", "event_name", "event_type", "region", "impact_on_gold", "event_start", "event_end"]
 
 
 def default_as_of(spark: SparkSession, source_dir: str) -> dt.date | None:
     """The as-of date of event coverage: the latest gold trading date landed."""
-    scan = daily_quote_frame(landed.quote_bars(spark, source_dir), [C.GOLD])
-    return scan.agg(F.max("price_date")).first()[0]
+    quotes = landed_quotes(landed.quote_bars(spark, source_dir))
+    return quotes.filter(F.col("symbol") == F.lit(C.GOLD)).agg(F.max("price_date")).first()[0]
 
 
 def resolve_as_of(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> dt.date:
-    value = as_of if as_of is not None else default_as_of(spark, source_dir)
-    return value if value is not None else dt.date.today()
+    """The date given, else the latest gold date, else (no gold landed) the start of the market frame."""
+    return as_of or default_as_of(spark, source_dir) or C.DEFAULT_START
 
 
 def events_of(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goldlake import config as C
 from goldlake.functions.columns import clean_text, round_half_away
 from goldlake.plans.market_frame import (
-    STAGED_TABLES_SQL, Staged, collect_market_frame, derive_features, output_base, write_staged, write_table,
+    ENERGY_COLUMNS, MACRO_TABLE_COLUMNS, OTHER_CLOSES, STAGED_TABLES_SQL, Staged, collect_market_frame, derive_features,
+    output_base, write_staged, write_table,
 )
 from goldlake.session import new_run_dir
 from goldlake.sources import landed
@@ -106,12 +108,16 @@ def first_listings(listing: DataFrame) -> DataFrame:
 def number_assets(first: DataFrame, offset: int = 0) -> DataFrame:
     """Ids offset+1, offset+2, ... in order of earliest listing, then symbol.
 
-    The dimension holds one row per instrument, so this global numbering runs
-    over a small table.
+    Instruments are numbered within their listing day, on top of the number
+    listed on earlier days, so only the counts per day meet in one task.
     """
-    w = Window.orderBy("listed_at", "symbol")
-    return first.select((F.row_number().over(w) + F.lit(offset)).cast("int").alias("asset_id"),
-                        "symbol", "name", "category", "data_source")
+    rows = first.withColumn("_day", F.coalesce(F.to_date("listed_at"), F.make_date(F.lit(1), F.lit(1), F.lit(1))))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_listed")).select(
+        "_day", F.coalesce(F.sum("_listed").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_day").orderBy("listed_at", "symbol"))
+    return rows.join(days, "_day").select((F.col("_before") + place + F.lit(offset)).cast("int").alias("asset_id"),
+                                          "symbol", "name", "category", "data_source")
 
 
 def asset_dimension_from(listing: DataFrame) -> DataFrame:
@@ -218,6 +224,28 @@ def load_facts(spark: SparkSession, warehouse: str, staged: dict[str, DataFrame]
     append_newer(spark, warehouse, "energy_mining", staged["energy_mining"])
 
 
+def stored_market(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored tables side by side, one wide row per date, in the columns that the views read.
+
+    Closes and indicators have their stored precision of four places.
+    """
+    assets = read_stored(spark, warehouse, "assets").select("asset_id", "symbol")
+    prices = read_stored(spark, warehouse, "daily_prices").join(assets, "asset_id")
+    closes = prices.groupBy(F.col("price_date").alias("date")).agg(
+        *[F.max(F.when(F.col("symbol") == F.lit(s), F.col("close_price").cast("double"))).alias(c)
+          for s, c in C.SEEDED_TICKERS if c in ("gold_price", *OTHER_CLOSES)])
+    macro = read_stored(spark, warehouse, "macro_indicators").select(
+        F.col("indicator_date").alias("date"), F.lit(True).alias("has_macro"),
+        *[F.col(c).cast("double").alias(f"m_{c}") for c in MACRO_TABLE_COLUMNS])
+    energy = read_stored(spark, warehouse, "energy_mining").select(
+        F.col("record_date").alias("date"), F.lit(True).alias("has_energy"), F.col("mining_bull_signal").cast("int").alias("e_mining_bull_signal"),
+        *[F.col(c).cast("double").alias(f"e_{c}") for c in ENERGY_COLUMNS])
+    funds = read_stored(spark, warehouse, "etf_flows").join(assets.filter(F.col("symbol") == F.lit("GLD")), "asset_id").select(
+        F.col("flow_date").alias("date"), F.col("etf_signal").cast("int").alias("etf_signal"))
+    wide = closes.join(macro, "date", "full").join(energy, "date", "full").join(funds, "date", "left")
+    return wide.fillna(False, ["has_macro", "has_energy"])
+
+
 def stored_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     parts = [read_stored(spark, warehouse, t).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), "row_count") for t in STORED_TABLES]

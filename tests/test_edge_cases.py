@@ -260,3 +260,17 @@ def test_recipients_are_distinct_cleaned_ids(spark, tmp_path):
         T.StructField("kind", T.StringType()), T.StructField("text", T.StringType())]))
     df.write.parquet(str(tmp_path / "chat_log.parquet"))
     assert sorted(r.chat_id for r in D.recipients(spark, str(tmp_path)).collect()) == ["7", "9"]
+
+
+def test_means_of_very_large_closes_do_not_overflow(spark):
+    rows = spark.createDataFrame([(9.0e9,)] * 300 + [(-1.5,)], "x double")
+    assert rows.agg(exact_rounded_mean("x", 4, input_places=8).alias("m")).first().m == pytest.approx((9.0e9 * 300 - 1.5) / 301, abs=1e-3)
+    assert rows.filter("x < 0").agg(exact_rounded_mean("x", 0).alias("m")).first().m == -2.0
+
+
+def test_asset_ids_follow_listing_time_then_symbol(spark):
+    at = dt.datetime(2001, 5, 1, 9)
+    later = at + dt.timedelta(hours=2)
+    listed = [("B", later), ("C", at), ("A", later), ("D", None), ("E", at + dt.timedelta(days=3))]
+    first = first_listings(_listing(spark, [(s, s, "x", "a", t) for s, t in listed]))
+    assert {r.symbol: r.asset_id for r in number_assets(first, 10).collect()} == {"D": 11, "C": 12, "A": 13, "B": 14, "E": 15}

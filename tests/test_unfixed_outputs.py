@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from goldlake.plans import chat, digest, models, panels
+from goldlake.plans import chat, digest, models, panels, views, warehouse
 from goldlake.sources.scans import daily_closes
 
 
@@ -98,6 +98,35 @@ def test_sql_over_views_is_read_only(spark, sf_small):
     assert "gold_up5pct_signal" in cols
 
 
+def test_sql_reads_the_stored_warehouse_and_calls_reports(spark, sf_small, tmp_path):
+    warehouse.nightly_refresh(spark, sf_small, str(tmp_path))
+    stored = f"{tmp_path}/warehouse"
+    asked = "select * from gold_period_return(date'2001-01-01', date'2002-12-31')"
+    report = chat.sql_over_views(spark, sf_small, asked, stored)
+    assert not any("quote_bars" in f for f in report.inputFiles())
+    gold = {r.price_date: r.gold_price for r in chat.run_read_only(spark, "select * from v_gold_dxy_fed").collect()}
+    first = gold[min(d for d in gold if d.year >= 2001)]
+    last = gold[max(d for d in gold if d.year <= 2002)]
+    row = report.first()
+    assert (row.gold_price_start, row.gold_price_end) == (first, last)
+    assert row.return_pct == pytest.approx((last / first - 1) * 100, abs=1e-4)
+    margins = chat.run_read_only(spark, "select * from mining_margins(date'2001-01-01', date'2002-12-31')")
+    assert {r.record_date.year for r in margins.collect()} <= {2001, 2002}
+    sizes = "select (select count(*) from v_macro_predictors), (select count(*) from v_asset_correlation)"
+    over_stored = chat.run_read_only(spark, sizes).first()
+    by_rate = {r.below_threshold: r.avg_gold_price for r in chat.run_read_only(spark, "select * from gold_by_fed_rate(2.0D)").collect()}
+    regimes = {r.regime.startswith("Fed <"): r.avg_gold_price for r in views.macro_regime(spark, sf_small).collect()}
+    assert by_rate == pytest.approx(regimes, abs=0.011)
+    assert chat.sql_over_views(spark, sf_small, sizes).first() == over_stored
+
+
+def test_the_sql_given_with_an_answer_returns_it(spark, sf_small):
+    answers = chat.nl_question_answer(spark, sf_small).filter("intent IS NOT NULL AND answer NOT LIKE 'No data%'").limit(3).collect()
+    assert answers
+    for row in answers:
+        assert [r.answer for r in chat.run_read_only(spark, row.sql).collect()] == [row.answer]
+
+
 def test_outbox_pairs_every_recipient_with_one_message(spark, sf_small):
     out = digest.morning_digest_outbox(spark, sf_small).toPandas()
     assert out.chat_id.is_unique and out.message.nunique() == 1
