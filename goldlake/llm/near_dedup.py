@@ -37,9 +37,8 @@ SECOND_PICK = 0.25
 SMALL_NODE = 64
 #: Distance by which two documents' tokens may fall short of the wanted similarity and still count as candidates.
 SLACK = 0.25
-#: Text of candidate groups that one task settles at once, and of the documents that one pass compares with the rest of a larger group.
+#: Text of candidate groups that one task settles at once; larger groups are settled by pairs of blocks.
 GROUP_BYTES = 16 << 20
-FRONT_BYTES = 2 << 20
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -250,47 +249,21 @@ def _settle(size: int, similarity: float):
     return settle
 
 
-def _large_group_links(texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """True links that connect the groups too large for one task.
+def _group_links(texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) from each document to the first one of its true group, among texts with the same ``component``."""
+    return texts.select("component", "doc", "text").repartition("component").sortWithinPartitions("component", "doc").mapInArrow(
+        _settle(size, similarity), "a long, b long")
 
-    The same search as in ``exact_groups``, one pass over the cluster for each front
-    of documents: the front is compared with every document that has no group yet.
+
+def _block_pairs(texts: DataFrame, group_bytes: int) -> DataFrame:
+    """Deals the groups too large for one task into blocks; every two blocks of a group become a component of their own.
+
+    So any two documents of a group meet in some task, and no task holds much more than ``group_bytes``.
     """
-    left = stored(texts.select("doc", "text"), "near-large")
-    waiting, found = left.limit(0), []
-    while True:
-        source = waiting if not waiting.isEmpty() else left
-        front, held = [], 0
-        for row in source.toLocalIterator():
-            front.append(row)
-            held += len(row.text)
-            if held >= FRONT_BYTES:
-                break
-        if not front:
-            break
-        ids = [row.doc for row in front]
-        shingles, counts = shingle_sets(pa.array([row.text for row in front], pa.binary()), size)
-        inside = exact_groups(shingles, counts, similarity)
-        found.append(texts.sparkSession.createDataFrame([(ids[k], ids[j]) for k, j in enumerate(inside.tolist())], "a long, b long"))
-        sets = texts.sparkSession.sparkContext.broadcast((ids, np.split(shingles, np.cumsum(counts)[:-1])))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names, own = sets.value
-            for batch in batches:
-                if batch.num_rows:
-                    flat, sizes = shingle_sets(batch.column(1), size)
-                    partner = np.full(batch.num_rows, -1)
-                    for name, members in zip(names, own):
-                        partner[(partner < 0) & _linked(members, flat, sizes, similarity)] = name
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(partner)], names=["doc", "text", "partner"])
-
-        taken = F.col("doc").isin(ids)
-        seen = stored(left.where(~taken).mapInArrow(compare, "doc long, text binary, partner long"), "near-large")
-        linked = seen.where("partner >= 0")
-        found.append(linked.select(F.col("doc").alias("a"), F.col("partner").alias("b")))
-        waiting = stored(waiting.where(~taken).unionByName(linked.select("doc", "text")), "near-waiting")
-        left = seen.where("partner < 0").select("doc", "text")
-    return reduce(DataFrame.unionByName, found)
+    blocks = F.ceil(2 * F.col("bytes") / group_bytes)
+    own = texts.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
+    paired = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("own != other")
+    return paired.select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("component"), "doc", "text")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
@@ -314,12 +287,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     texts = own.withColumnRenamed("doc_id", "doc").where(F.length("text") > 0)
     texts = stored(likely_rows(texts, groups, "doc").join(groups, "doc"), "near-texts")
     sizes = texts.groupBy("component").agg(F.sum(F.length("text")).alias("bytes")).where(F.col("bytes") > group_bytes)
-    large = texts.join(sizes, "component", "left_semi")
-    small = texts.join(sizes, "component", "left_anti")
-    roots = small.repartition("component").sortWithinPartitions("component", "doc").mapInArrow(
-        _settle(shingle_words, similarity), "a long, b long")
+    large = texts.join(sizes, "component")
+    roots = _group_links(texts.join(sizes, "component", "left_anti"), shingle_words, similarity)
     if not large.isEmpty():
-        linked = connected_components(_large_group_links(large, shingle_words, similarity))
+        linked = connected_components(_group_links(_block_pairs(large, group_bytes), shingle_words, similarity))
         roots = roots.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b")))
     roots = roots.groupBy(F.col("a").alias("doc")).agg(F.min("b").alias("root"))
 

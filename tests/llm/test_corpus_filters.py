@@ -98,6 +98,23 @@ def test_near_duplicate_groups_in_small_and_split_groups(spark):
             i: (len(sets[i]), name[i], name[i] == i) for i in range(len(texts))}
 
 
+def test_copies_that_only_resemble_their_original_stay_one_group_when_split(spark):
+    rng = random.Random(11)
+    texts = []
+    for family in range(6):
+        base = [f"f{family}w{i}" + "x" * 250 for i in range(400)]
+        for copy in range(11):
+            words = list(base)
+            for k in rng.sample(range(400), 36 if copy != 6 else 0):
+                words[k] = f"new{copy}x{k}"
+            texts.append(" ".join(words))
+    sets = [set(t.split()) for t in texts]
+    alike = [{b for b in range(66) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])} for a in range(66)]
+    assert all(alike[a] == (set(range(a - 6, a + 5)) if a % 11 == 6 else {a, a - a % 11 + 6}) for a in range(66))
+    rows = near_dedup.near_duplicate_groups(_docs(spark, texts), 1, group_bytes=500_000).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {a: a - a % 11 for a in range(66)}
+
+
 def test_packing_is_an_exact_round_trip_with_little_padding(spark):
     rng = random.Random(8)
     texts = [None, "", "é" * 3000, "<|endoftext|>"] + [_prose(rng, rng.randrange(1, 1500)) for _ in range(150)]
