@@ -19,8 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents; a line that ten or more of them share stays only where it comes first."""
-    return line_dedup.drop_shared_lines(docs)
+    """All documents; a line that ten or more of them share, or two if it is long, stays only where it comes first."""
+    return line_dedup.drop_shared_lines(docs, long_documents=2)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from goldlake.llm.stored import stored
 from goldlake.llm.word_arrays import BLANKS
 
 MIN_DOCUMENTS = 10
+#: Lines of more words than this are passages, which hardly ever recur by chance.
+LONG_WORDS = 50
 #: Tasks over which the undecided places of one line are spread.
 SALTS = 32
 
@@ -37,21 +39,23 @@ def _document_key(id_column: str, text_column: str):
 
 
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every line; its lowest bit, in ``h2``, tells whether the line is long."""
     for batch in batches:
         digests, docs, lines = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             for k, line in enumerate((text.as_py() or b"").lower().split(b"\n")):
                 if key := line.strip(BLANKS):
-                    digests.append(xxhash.xxh3_128_digest(key))
+                    digest = xxhash.xxh3_128_intdigest(key) & ~1 | (len(key) > 2 * LONG_WORDS and len(key.split()) > LONG_WORDS)
+                    digests.append(digest.to_bytes(16, "big"))
                     docs.append(doc)
                     lines.append(k)
-        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        halves = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
             [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), pa.array(docs, pa.string()), pa.array(lines, pa.int32())],
             names=["h1", "h2", "doc", "line"])
 
 
-def _decide(min_documents: int, keep_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _decide(min_documents: int, long_documents: int, keep_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Streams lines sorted by hash, document and position; yields lines to drop and lines of undecided runs."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +74,7 @@ def _decide(min_documents: int, keep_first: bool) -> Callable[[Iterator[pa.Recor
                 new_doc[0] = False
             last = (h1[-1], h2[-1], docs[-1])
             run = np.cumsum(starts_run) - 1
-            shared = np.bincount(run, weights=new_doc)[run] >= min_documents
+            shared = np.bincount(run, weights=new_doc)[run] >= np.where(h2 & 1, long_documents, min_documents)
             edge = (run == 0) | (run == run[-1])
             drop = shared & ~edge & ~(starts_run & keep_first)
             chosen = np.flatnonzero(drop | edge)
@@ -82,26 +86,28 @@ def _decide(min_documents: int, keep_first: bool) -> Callable[[Iterator[pa.Recor
 
 
 def line_keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False,
-                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                      id_column: str = "doc_id", text_column: str = "text", long_documents: int | None = None) -> DataFrame:
     """(doc, dropped): per document that loses lines, a compressed bitmap with a 1 for every line to drop.
 
     A line is compared with white space cut off both ends and A-Z lower-cased; a
     line with nothing left is never dropped.  Lines found in ``min_documents``
     documents or more are dropped everywhere, or with ``keep_first`` everywhere
-    but at their first place in the order of the documents' keys.
+    but at their first place in the order of the documents' keys.  For lines of
+    more than 50 words ``long_documents``, if given, takes the place of ``min_documents``.
     """
+    long_documents = long_documents or min_documents
     text = docs.select(_document_key(id_column, text_column).alias("doc"), F.col(text_column).cast("binary").alias("text"))
     # Sampling for the ranges reads its input twice, so the hashes are written first.
     lines = stored(text.mapInArrow(_line_hashes, _LINES), "line-hashes")
     order = ["h1", "h2", "doc", "line"]
     decisions = stored(
-        lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_decide(min_documents, keep_first), _DECISIONS),
+        lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_decide(min_documents, long_documents, keep_first), _DECISIONS),
         "line-decisions")
     undecided = decisions.where("open")
     totals = (
         undecided.groupBy("h1", "h2")
         .agg(F.sum("new_doc").alias("documents"), F.min(F.struct("doc", "line")).alias("first"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= F.when(F.col("h2").bitwiseAND(F.lit(1)) == 1, long_documents).otherwise(min_documents))
     )
     # A line that very many documents share meets its total in several tasks.
     late = undecided.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int")).join(
@@ -140,17 +146,18 @@ def _with_bitmaps(docs: DataFrame, columns: list, id_column: str, text_column: s
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = True,
-                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                      id_column: str = "doc_id", text_column: str = "text", long_documents: int | None = None) -> DataFrame:
     """``docs`` with shared lines taken out of their texts; every row and column stays.
 
     A null text stays null, a text that loses all its lines becomes empty.
-    Repeated rows count as one document.  Other columns, whatever their names,
-    are passed on, except that a column ``n_chars`` is set to the new length.
+    ``line_keep_bitmaps`` says which lines are shared.  Repeated rows count as one
+    document.  Other columns, whatever their names, are passed on, except that a
+    column ``n_chars`` is set to the new length.
     """
     renamed = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     at = {name: f"c{i}" for i, name in enumerate(docs.columns)}
     joined = _with_bitmaps(renamed, [c for c in renamed.columns if c != at[text_column]], at[id_column], at[text_column],
-                           min_documents=min_documents, keep_first=keep_first)
+                           min_documents=min_documents, keep_first=keep_first, long_documents=long_documents)
     others = [c for c in joined.columns if c not in ("_text", "dropped")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

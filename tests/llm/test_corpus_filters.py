@@ -45,6 +45,15 @@ def test_shared_lines(spark, keep_first):
     assert all(f"own {k - 3}" in found[k] for k in range(3, 15))
 
 
+def test_long_lines_stay_once_from_two_documents_on(spark):
+    long, short = " ".join(WORDS[:51]), " ".join(WORDS[:50])
+    texts = [f"{long}\n{short}\nown {i}" for i in range(2)] + [f"{short} x\n{short} x\nonly here"]
+    found = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(_docs(spark, texts), long_documents=2).collect()}
+    assert sorted(found[i].count(long) for i in range(2)) == [0, 1]
+    assert all(f"{short}\nown {i}" in found[i] for i in range(2)) and found[2] == texts[2]
+    assert {r.text for r in line_dedup.drop_shared_lines(_docs(spark, texts)).collect()} == set(texts)
+
+
 def test_benchmark_words_in_any_number_of_passes(spark):
     rng = random.Random(3)
     items = [(i, _prose(rng, n)) for i, n in enumerate([30, 12, 10, 4, 1, 0])] + [(6, None), (7, _prose(rng, 15))]
