@@ -1,8 +1,9 @@
 """Remove lines that many documents share, decided on sorted hashes and returned as keep bitmaps.
 
 Lines travel as 128-bit hashes with their document and position.  They are dealt
-out by ranges of hash, document and position, so a line that a third of all
-documents share spreads over many tasks.  Each task streams its sorted rows once.
+out by ranges of hash and document, so a line that a third of all documents share
+spreads over many tasks, and a document's repeats of a line meet in one, where they
+count once.  Each task streams its sorted rows once.
 A run of equal hashes inside one batch is decided on the spot; a run that touches
 the edge of a batch leaves a partial count, and the partial counts of a hash are
 added up afterwards.  The text itself is only read again to apply the bitmaps.
@@ -101,7 +102,7 @@ def line_keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_
     lines = stored(text.mapInArrow(_line_hashes, _LINES), "line-hashes")
     order = ["h1", "h2", "doc", "line"]
     decisions = stored(
-        lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_decide(min_documents, long_documents, keep_first), _DECISIONS),
+        lines.repartitionByRange(*order[:3]).sortWithinPartitions(*order).mapInArrow(_decide(min_documents, long_documents, keep_first), _DECISIONS),
         "line-decisions")
     undecided = decisions.where("open")
     totals = (

@@ -45,6 +45,16 @@ def test_shared_lines(spark, keep_first):
     assert all(f"own {k - 3}" in found[k] for k in range(3, 15))
 
 
+def test_repeats_inside_a_document_count_once_across_tasks(spark):
+    texts = ["same\n" * 5000] + [f"same\nown {i}" for i in range(8)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(_docs(spark, texts), min_documents=10, keep_first=False).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == dict(enumerate(texts))
+
+
 def test_long_lines_stay_once_from_two_documents_on(spark):
     long, short = " ".join(WORDS[:51]), " ".join(WORDS[:50])
     texts = [f"{long}\n{short}\nown {i}" for i in range(2)] + [f"{short} x\n{short} x\nonly here"]
