@@ -43,16 +43,19 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, classes: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, classes: np.ndarray | None = None,
+               places: bool = False) -> tuple[np.ndarray, ...]:
     """(hash, row) of every word, in order; words are runs of bytes that ``table`` does not map to a space.
 
     With ``classes``, one row of 256 zeros and ones per class of bytes, a third
-    array counts the bytes of each class in each word.
+    array counts the bytes of each class in each word.  With ``places`` the last two
+    arrays hold the first byte of each word and the one after its last.
 
     Works through the bytes in slices that end between words, so scratch memory
     does not depend on the batch or on the length of one text.
     """
-    hashes, rows, counted, lo, total = [], [], [], 0, len(data)
+    none = np.zeros(0, np.int64)
+    hashes, rows, counted, begins, stops, lo, total = [], [], [], [none], [none], 0, len(data)
     up = down = np.zeros(0, np.uint64)
     while lo < total:
         hi = min(total, lo + SLICE_BYTES)
@@ -79,11 +82,16 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, classes
         np.cumsum(_BYTE_VALUES[part] * up[:len(part)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
         rows.append(np.searchsorted(offsets, starts + lo, side="right") - 1)
+        if places:
+            begins.append(starts + lo)
+            stops.append(ends + lo)
         if classes is not None:
             running = np.zeros((len(classes), len(part) + 1), np.int32)
             for k, members in enumerate(classes):
                 np.cumsum(members[data[lo:hi]], out=running[k, 1:])
             counted.append((running[:, ends] - running[:, starts]).T)
         lo = hi
-    found = (np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0, np.int64), *rows]))
-    return found if classes is None else (*found, np.concatenate([np.zeros((0, len(classes)), np.int32), *counted]))
+    found = [np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([none, *rows])]
+    if classes is not None:
+        found.append(np.concatenate([np.zeros((0, len(classes)), np.int32), *counted]))
+    return (*found, np.concatenate(begins), np.concatenate(stops)) if places else tuple(found)
