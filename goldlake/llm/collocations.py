@@ -1,8 +1,9 @@
 """Mine fixed phrases of two to four words, by language, from sorted streams of phrase counts.
 
-Phrases are counted one length after the other.  A phrase can only be frequent if
-both phrases inside it that are one word shorter are, so most places drop out
-before anything is shuffled.  The counts then form two streams, one sorted by how
+Phrases are first counted by their hashes, one length after the other.  A phrase can
+only be frequent if both phrases inside it that are one word shorter are, so most
+places drop out before anything is shuffled.  Only what may be frequent is then
+counted by its words.  These counts form two streams, one sorted by how
 phrases begin and one by how they end.  Merge joins walk them side by side with the
 candidates: the first gives the counts of their left parts and right extensions,
 the second those of their right parts and left extensions.
@@ -11,7 +12,6 @@ the second those of their right parts and left extensions.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,9 @@ LONGEST, LEAST_COUNT = 4, 30
 PART_PERCENT = 80
 PHRASES_PER_LANGUAGE = 2_000
 #: Text whose phrases are counted before they are shuffled.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Phrases written out at a time.
+BATCH_ROWS = 1 << 16
 #: Bits that mark frequent phrases, 16 MB: the more phrases share a bit, the more rare ones are counted for nothing.
 MARK_BITS = 1 << 27
 BITMAP_BITS = 1 << 15
@@ -36,9 +38,6 @@ BITMAP_BITS = 1 << 15
 SALTS = 16
 
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-_COUNTS = "lang string, phrase string, mark long, count long"
-
-
 def _place_hashes(lang: pa.Array, text: pa.Array) -> tuple[np.ndarray, ...]:
     """Bytes of all texts, and per word its hash within its language, its piece, its row, and its first and last byte."""
     data, offsets = text_bytes(text)
@@ -53,27 +52,60 @@ def _place_hashes(lang: pa.Array, text: pa.Array) -> tuple[np.ndarray, ...]:
     return data, mix(words ^ own[names.indices.to_numpy()][row]), piece, row, begin, end
 
 
-def _count_places(size: int, marks_of):
-    """Counts the phrases of ``size`` words in each block; ``marks_of`` holds the marks of frequent phrases one word shorter."""
+def _phrase_places(words: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
+    """First words of all phrases of ``size`` words that lie in one piece."""
+    place = np.arange(max(0, len(words) - size + 1))
+    return place[piece[place] == piece[place + size - 1]]
+
+
+def _count_hashes(size: int, marks_of):
+    """Counts the phrases of ``size`` words in each block by their hashes, and with ``size`` 1 all words of each language.
+
+    ``marks_of`` holds the marks of all frequent phrases that are shorter.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _blocks(batches):
             lang, text = (table.column(i).combine_chunks() for i in (0, 1))
-            data, words, piece, row, begin, end = _place_hashes(lang, text)
-            place = np.arange(max(0, len(words) - size + 1))
-            place = place[piece[place] == piece[place + size - 1]]
-            if size > 1:
-                # Both phrases one word shorter must be frequent.
-                shorter = phrase_hash(words, np.arange(len(words) - size + 2), size - 1) if len(place) else words[:0]
-                frequent = _marked(marks_of.value, shorter)
+            _, words, piece, row, _, _ = _place_hashes(lang, text)
+            place = _phrase_places(words, piece, size)
+            if size > 1 and len(place):
+                frequent = _marked(marks_of.value, phrase_hash(words, np.arange(len(words) - size + 2), size - 1))
                 place = place[frequent[place] & frequent[place + 1]]
-            marks, first, counts = np.unique(phrase_hash(words, place, size), return_index=True, return_counts=True)
-            place = place[first]
+            marks, counts = np.unique(phrase_hash(words, place, size), return_counts=True)
+            for lo in range(0, len(marks), BATCH_ROWS):
+                part = slice(lo, lo + BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(marks[part]), pa.string()), pa.array(marks[part].view(np.int64)), pa.array(counts[part])], names=["lang", "mark", "count"])
+            if size == 1:
+                totals = pa.table({"lang": lang, "count": np.bincount(row, minlength=len(lang))}).group_by("lang").aggregate([("count", "sum")])
+                yield pa.RecordBatch.from_arrays(
+                    [totals["lang"].combine_chunks(), pa.nulls(len(totals), pa.int64()), totals["count_sum"].combine_chunks()], names=["lang", "mark", "count"])
+
+    return count
+
+
+def _count_phrases(longest: int, marks_of):
+    """Counts all marked phrases of up to ``longest`` words in each block."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _blocks(batches):
+            lang, text = (table.column(i).combine_chunks() for i in (0, 1))
+            data, words, piece, row, begin, end = _place_hashes(lang, text)
             raw = data.tobytes()
-            phrases = [b" ".join(raw[a:b].split()).lower() for a, b in zip(begin[place].tolist(), end[place + size - 1].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [lang.take(pa.array(row[place])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(marks.view(np.int64)), pa.array(counts)],
-                names=["lang", "phrase", "mark", "count"])
+            for size in range(1, longest + 1):
+                place = _phrase_places(words, piece, size)
+                marks = phrase_hash(words, place, size)
+                frequent = _marked(marks_of.value, marks)
+                _, first, counts = np.unique(marks[frequent], return_index=True, return_counts=True)
+                place = place[frequent][first]
+                for lo in range(0, len(place), BATCH_ROWS):
+                    part = place[lo:lo + BATCH_ROWS]
+                    phrases = [b" ".join(raw[a:b].split()).lower() for a, b in zip(begin[part].tolist(), end[part + size - 1].tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [lang.take(pa.array(row[part])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(len(part), size, np.int32)),
+                         pa.array(counts[lo:lo + BATCH_ROWS])],
+                        names=["lang", "phrase", "size", "count"])
 
     return count
 
@@ -109,14 +141,12 @@ def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return marks[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _marks(frequent: DataFrame) -> np.ndarray:
-    """The bits of all frequent phrases, put together by Spark; their number is fixed."""
+def _add_marks(marks: np.ndarray, frequent: DataFrame) -> None:
+    """Sets the bits of frequent phrases, put together by Spark; their number is fixed."""
     bit = F.col("mark").bitwiseAND(F.lit(MARK_BITS - 1))
     parts = frequent.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(BITMAP_BITS - 1))).alias("bits"))
-    marks = np.zeros(MARK_BITS // 8, np.uint8)
     for part, bits in parts.toLocalIterator():
-        marks[part * BITMAP_BITS // 8:(part + 1) * BITMAP_BITS // 8] = np.frombuffer(bits, np.uint8)
-    return marks
+        marks[part * BITMAP_BITS // 8:(part + 1) * BITMAP_BITS // 8] |= np.frombuffer(bits, np.uint8)
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, lang_column: str = "lang",
@@ -129,17 +159,19 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     null language is ``und``.  Repeated rows all count.  No rows give no phrases.
     """
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text"))
-    marks, levels, totals = None, [], None
+    marks, shared = np.zeros(MARK_BITS // 8, np.uint8), None
     for size in range(1, longest + 1):
-        counted = texts.mapInArrow(_count_places(size, marks), _COUNTS).groupBy("lang", "phrase", "mark").agg(F.sum("count").alias("count"))
+        counted = texts.mapInArrow(_count_hashes(size, shared), "lang string, mark long, count long").groupBy("lang", "mark").agg(F.sum("count").alias("count"))
+        level = stored(counted.where((F.col("count") >= least) | F.col("lang").isNotNull()), "phrase-marks")
         if size == 1:
-            counted = stored(counted, "word-counts")
-            totals = counted.groupBy("lang").agg(F.sum("count").alias("n"))
-        level = stored(counted.where(F.col("count") >= least), "phrase-counts")
-        levels.append(level.select("lang", "phrase", F.lit(size).alias("size"), "count"))
-        if size < longest:
-            marks = docs.sparkSession.sparkContext.broadcast(_marks(level))
-    return reduce(DataFrame.unionByName, levels), totals
+            totals = level.where("lang IS NOT NULL").select("lang", F.col("count").alias("n"))
+        _add_marks(marks, level.where("mark IS NOT NULL"))
+        if shared is not None:
+            shared.unpersist()
+        shared = docs.sparkSession.sparkContext.broadcast(marks)
+    counted = texts.mapInArrow(_count_phrases(longest, shared), "lang string, phrase string, size int, count long")
+    counts = counted.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    return stored(counts, "phrase-counts"), totals
 
 
 def _salted(part: Column, by: Column) -> Column:
