@@ -1,23 +1,28 @@
 """Byte-level BPE for a whole corpus: every distinct word is encoded once.
 
-Documents are split into words in blocks.  A block lists its distinct words and,
+Documents are cut into words, each with the white space before it, in blocks.  A block lists its distinct words and,
 for every place of its documents, which of them stands there.  The words of all
 blocks meet in one shuffle, are encoded once each and go back to the blocks, whose
 documents are put together again by place.  Decoding looks ids up in the table of
 token bytes.
+
+A block sends each of its words once, dealt into buckets by their hash and packed, so
+no word is more than a small share of what is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
+import collections
+import itertools
 import os
-import sys
-import unicodedata
-import zlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +31,13 @@ from goldlake.llm.stored import stored
 
 #: How a text is split before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Where a text can be cut without changing its tokens: after a word, before a space or line break.
+CUT_PATTERN = r"(?<=\S)(?=[ \n])"
 #: Text of one block; a longer document is a block of its own.
-BLOCK_CHARACTERS = 4 << 20
-#: The most frequent words go to all blocks by broadcast, at most so many and none longer than this: 24 MB at the very most.
-COMMON_WORDS, COMMON_BYTES = 1 << 14, 512
+BLOCK_CHARACTERS = 12 << 20
 BLOCK_BITS = 36
+#: Packed lengths of the words of one bucket, about 250,000 words of which a task remembers the distinct ones; and the fewest buckets.
+BUCKET_BYTES, LEAST_BUCKETS = 100_000, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,89 +50,126 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def unsettled_characters() -> str:
-    """A pattern for letters and digits so new that libraries may disagree on what they are."""
-    import regex
+_BLOCKS = pa.schema([("block", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("places", pa.binary()),
+                     ("lengths", pa.binary()), ("texts", pa.binary())])
+_DEALT = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.binary()), ("lengths", pa.binary()), ("texts", pa.binary())])
+
+
+def pack(numbers) -> bytes:
+    """Non-negative 32-bit numbers, compressed byte by byte."""
+    return zstandard.compress(np.ascontiguousarray(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
 
-    known = regex.compile(r"[\p{L}\p{N}]")
-    new = [c for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn" and known.match(chr(c))]
-    cuts = np.flatnonzero(np.diff(new, prepend=-9) != 1)
-    ranges = [f"\\U{new[a]:08x}-\\U{new[b - 1]:08x}" for a, b in zip(cuts, [*cuts[1:], len(new)])]
-    return f"[{''.join(ranges)}]" if new else r"[^\s\S]"
+def pack_words(words: list[bytes]) -> tuple[bytes, bytes]:
+    return pack([len(word) for word in words]), zstandard.compress(b"".join(words))
 
 
-def _word_blocks(unsettled: str):
-    """One row per block: its documents' ids and sizes in words, its distinct words, and the word at every place."""
+def unpack_words(lengths: bytes, texts: bytes) -> list[bytes]:
+    ends, text = np.cumsum(unpack(lengths), dtype=np.int64).tolist(), zstandard.decompress(texts)
+    return [text[lo:hi] for lo, hi in zip([0, *ends], ends)]
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-        from pyspark import TaskContext
 
-        words_of, doubt = regex.compile(SPLIT_PATTERN).findall, regex.compile(unsettled).search
-        number = TaskContext.get().partitionId() << BLOCK_BITS
-        docs, sizes, places, index, held = [], [], [], {}, 0
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block: its documents' ids and sizes in words, the word at every place, and its distinct words."""
+    from pyspark import TaskContext
 
-        def block() -> pa.RecordBatch:
-            packed = zlib.compress(np.concatenate(places).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([docs], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())), pa.array([packed]),
-                 pa.array([list(index)], pa.list_(pa.string()))],
-                names=["block", "docs", "sizes", "places", "words"])
+    cut = re.compile(CUT_PATTERN).split
+    number = TaskContext.get().partitionId() << BLOCK_BITS
+    new_index = lambda: collections.defaultdict(itertools.count().__next__)
+    docs, sizes, places, index, held = [], [], [], new_index(), 0
 
+    def block() -> pa.RecordBatch:
+        # Frequent words get small numbers, which pack well.
+        order = np.concatenate(places)
+        rank = np.argsort(-np.bincount(order, minlength=len(index)), kind="stable")
+        number_of = np.empty(len(rank), np.uint32)
+        number_of[rank] = np.arange(len(rank))
+        words = list(index)
+        row = (number, docs, sizes, pack(number_of[order]), *pack_words([words[k].encode() for k in rank]))
+        return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, _BLOCKS.types)], names=_BLOCKS.names)
+
+    for batch in batches:
+        for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = value.as_py() or ""
+            if docs and held + len(text) > BLOCK_CHARACTERS:
+                yield block()
+                docs, sizes, places, index, held, number = [], [], [], new_index(), 0, number + 1
+            words = cut(text) if text else []
+            docs.append(doc)
+            sizes.append(len(words))
+            places.append(np.fromiter(map(index.__getitem__, words), np.uint32, len(words)))
+            held += len(text)
+    if docs:
+        yield block()
+
+
+def _deal_words(buckets: int):
+    """Deals the words of each block into buckets by their hash; ``words`` holds their numbers in the block."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = value.as_py() or ""
-                if docs and held + len(text) > BLOCK_CHARACTERS:
-                    yield block()
-                    docs, sizes, places, index, held, number = [], [], [], {}, 0, number + 1
-                # A text with an unsettled character stays whole, and the encoder splits it.
-                words = [text] if not text.isascii() and doubt(text) else words_of(text)
-                docs.append(doc)
-                sizes.append(len(words))
-                places.append(np.array([index.setdefault(word, len(index)) for word in words], np.uint32))
-                held += len(text)
-        if docs:
-            yield block()
-
-    return split
+            for block, *packed in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                texts = unpack_words(*packed)
+                bucket = np.array([xxhash.xxh3_64_intdigest(text) % buckets for text in texts], np.int64)
+                order = np.argsort(bucket, kind="stable")
+                starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+                rows = []
+                for part in np.split(order, starts[1:]) if len(order) else []:
+                    rows.append((block, int(bucket[part[0]]), pack(np.diff(part, prepend=0)), *pack_words([texts[k] for k in part])))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, _DEALT.types)], names=_DEALT.names)
+
+    return deal
 
 
 def _encoder(ranks_of):
-    """Encodes distinct words, each by itself."""
+    """Replaces the words of each bucket by their ids, encoding each distinct one once; rows come by bucket."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         encoder = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of.value, special_tokens={})
+        current, known = None, {}
         for batch in batches:
-            ids = pa.array(map(encoder.encode_ordinary, batch.column(0).to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
+            counts, tokens = [], []
+            for bucket, *packed in zip(*(batch.column(k).to_pylist() for k in (1, 3, 4))):
+                if bucket != current:
+                    current, known = bucket, {}
+                ids = []
+                for word in unpack_words(*packed):
+                    if word not in known:
+                        known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes()
+                    ids.append(known[word])
+                counts.append(pack([len(i) // 4 for i in ids]))
+                tokens.append(pack(np.frombuffer(b"".join(ids), "<u4")))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.binary()), pa.array(tokens, pa.binary())],
+                                             names=["block", "words", "counts", "ids"])
 
     return encode
 
 
-def _repeat_lists(values: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists of ``values`` that ``chosen`` names one after the other, as one array, and the end of each."""
-    lengths, flat = values.value_lengths().to_numpy(), values.flatten().to_numpy()
-    begins, own = np.cumsum(lengths) - lengths, lengths[chosen]
-    ends = np.cumsum(own)
-    return flat[np.arange(own.sum()) - np.repeat(ends - own, own) + np.repeat(begins[chosen], own)], ends
-
-
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Puts the documents of each block together from the ids of its words."""
     for batch in batches:
         for k in range(batch.num_rows):
             docs, sizes, places, found = (batch.column(i)[k] for i in range(4))
-            planes = np.frombuffer(zlib.decompress(places.as_py()), np.uint8)
-            order = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-            by_word = np.argsort(found.values.field("word").to_numpy(), kind="stable") if found.is_valid else np.zeros(0, np.int64)
-            ids = found.values.field("ids").take(pa.array(by_word)) if found.is_valid else pa.array([], pa.list_(pa.int32()))
-            flat, ends = _repeat_lists(ids, order)
-            bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])]
+            order, none = unpack(places.as_py()), np.zeros(0, np.int64)
+            parts = [(np.cumsum(unpack(p["words"]), dtype=np.int64), unpack(p["counts"]), unpack(p["ids"])) for p in found.as_py() or ()]
+            words, counts, ids = (np.concatenate(column) if parts else none for column in (zip(*parts) if parts else [()] * 3))
+            length, begin = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+            length[words], begin[words] = counts, np.cumsum(counts, dtype=np.int64) - counts
+            starts = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])
             for lo in range(0, len(docs.values), 1024):
-                part = bounds[lo:lo + 1025]
-                lists = pa.ListArray.from_arrays(pa.array(part - part[0], pa.int32()), pa.array(flat[part[0]:part[-1]], pa.int32()))
+                cuts = starts[lo:lo + 1025]
+                chosen = order[cuts[0]:cuts[-1]]
+                own = length[chosen]
+                ends = np.cumsum(own)
+                flat = ids[np.arange(own.sum()) + np.repeat(begin[chosen] - ends + own, own)]
+                bounds = np.concatenate([[0], ends])[cuts - cuts[0]]
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([docs.values.slice(lo, 1024), lists], names=["doc_id", "ids"])
 
 
@@ -139,16 +183,12 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, id_column:
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
     blocks = stored(docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(
-        _word_blocks(unsettled_characters()), "block long, docs array<long>, sizes array<long>, places binary, words array<string>"), "word-blocks")
-    placed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    encoded = stored(placed.groupBy("word").count().mapInArrow(_encoder(ranks), "word string, count long, ids array<int>"), "word-ids")
-    # Frequent words stand in nearly every block; what is left after them spreads evenly.
-    common = encoded.where(F.octet_length("word") <= COMMON_BYTES).orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word", "ids")
-    tried = placed.join(F.broadcast(common), "word", "left")
-    rest = tried.where("ids IS NULL").drop("ids").join(encoded.select("word", "ids"), "word")
-    found = tried.where("ids IS NOT NULL").unionByName(rest)
+        _word_blocks, "block long, docs array<long>, sizes array<long>, places binary, lengths binary, texts binary"), "word-blocks")
+    buckets = max(LEAST_BUCKETS, (blocks.agg(F.sum(F.octet_length("lengths"))).first()[0] or 0) // BUCKET_BYTES)
+    dealt = blocks.select("block", "lengths", "texts").mapInArrow(_deal_words(buckets), "block long, bucket int, words binary, lengths binary, texts binary")
+    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encoder(ranks), "block long, words binary, counts binary, ids binary")
     # What meets here are the distinct words of one block.
-    by_block = found.groupBy("block").agg(F.collect_list(F.struct(F.col("place").alias("word"), "ids")).alias("found"))
+    by_block = found.groupBy("block").agg(F.collect_list(F.struct("words", "counts", "ids")).alias("found"))
     return blocks.select("block", "docs", "sizes", "places").join(by_block, "block", "left").select("docs", "sizes", "places", "found").mapInArrow(
         _assemble, "doc_id long, ids array<int>")
 

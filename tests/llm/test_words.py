@@ -7,7 +7,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 import tiktoken
 
 from goldlake.llm import byte_pairs, collocations, periodic_runs
@@ -20,12 +19,10 @@ def _docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, word int, ids string, lang string")
 
 
-@pytest.mark.parametrize("common", [0, 1 << 14])
-def test_tokens_equal_those_of_a_whole_text_encoder_and_decode_back(spark, monkeypatch, common):
-    monkeypatch.setattr(byte_pairs, "COMMON_WORDS", common)
+def test_tokens_equal_those_of_a_whole_text_encoder_and_decode_back(spark, monkeypatch):
     monkeypatch.setattr(byte_pairs, "BLOCK_CHARACTERS", 2000)
     rng = random.Random(1)
-    texts = ODD + ["".join(rng.choices("ab \n'sé1.", k=rng.randrange(400))) for _ in range(60)]
+    texts = ODD + ["".join(rng.choices("ab \n\t\x1c\u3000\x85'sé1.", k=rng.randrange(400))) for _ in range(60)]
     encoder = tiktoken.Encoding("whole", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=byte_pairs.read_ranks(byte_pairs.default_ranks_path()), special_tokens={})
     docs = _docs(spark, texts)
     both = byte_pairs.decode_tokens(byte_pairs.encode_documents(docs.unionByName(docs.limit(1)))).collect()
@@ -36,16 +33,14 @@ def test_tokens_equal_those_of_a_whole_text_encoder_and_decode_back(spark, monke
     assert byte_pairs.encode_documents(docs.limit(0)).count() == 0
 
 
-def test_new_characters_are_split_as_the_encoder_splits_them():
-    pairs = {bytes([b]): b for b in range(256)} | {b"a" + bytes([b]): 256 + b for b in range(256)}
-    encoder = tiktoken.Encoding("letters", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=pairs, special_tokens={})
-    import regex
-
-    split, doubt = regex.compile(byte_pairs.SPLIT_PATTERN), regex.compile(byte_pairs.unsettled_characters())
-    for c in [*range(0xD800), *range(0xE000, 0x110000, 7)]:
-        text = f"a{chr(c)}"
-        joined = len(encoder.encode_ordinary(text)) < 1 + len(chr(c).encode())
-        assert doubt.search(text) or joined == (len(split.findall(text)) == 1), hex(c)
+def test_cutting_at_white_space_changes_no_tokens():
+    pairs = {bytes([b]): b for b in range(256)}
+    for first in b" \n\t\xa0.a":
+        pairs |= {bytes([first, b]): len(pairs) + k for k, b in enumerate(range(256))}
+    encoder = tiktoken.Encoding("pairs", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=pairs, special_tokens={})
+    for c in map(chr, [*range(0xD800), *range(0xE000, 0x110000, 7)]):
+        for text in (f"a{c} b{c}\n{c}.", f"{c} {c}\n\n {c}"):
+            assert [i for word in re.split(byte_pairs.CUT_PATTERN, text) for i in encoder.encode_ordinary(word)] == encoder.encode_ordinary(text), ascii(text)
 
 
 def _plain_collocations(rows, least, top):
