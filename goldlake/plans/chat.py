@@ -18,21 +18,24 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from goldlake import config as C
 from goldlake.functions.columns import clean_text
 from goldlake.plans import views as V
-from goldlake.plans.market_frame import Staged
-from goldlake.plans.warehouse import asset_dimension_from, conform, read_stored, stored_market
+from goldlake.plans.extracts import stored_views
+from goldlake.plans.market_frame import Staged, output_base
+from goldlake.plans.warehouse import asset_dimension_from, conform, nightly_refresh, read_stored
 from goldlake.session import new_run_dir
 from goldlake.sources import landed
 
-VIEW_NAMES = ["v_gold_dxy_fed", "v_gold_during_events", "v_macro_predictors", "v_asset_correlation",
-              "v_energy_mining_crisis"]
+#: The views' names in SQL.
+VIEW_NAMES = {"gold_dxy_fed": "v_gold_dxy_fed", "gold_during_events": "v_gold_during_events",
+              "macro_predictors": "v_macro_predictors", "asset_panel": "v_asset_correlation",
+              "energy_mining_crisis": "v_energy_mining_crisis"}
 TABLE_NAMES = ["assets", "daily_prices", "macro_indicators", "market_events", "etf_flows", "energy_mining"]
 
 
@@ -41,17 +44,17 @@ def register_views(spark: SparkSession, source_dir: str, as_of: dt.date | None =
     as_of = V.resolve_as_of(spark, source_dir, as_of)
     # Every registered table and view reads one written copy of the market rows.
     st = Staged(spark, source_dir).materialize(new_run_dir(spark, "registered_views"))
-    events = landed.event_entries(spark, source_dir)
     assets = asset_dimension_from(landed.asset_listing(spark, source_dir))
     ids = assets.select("symbol", "asset_id")
-    return publish({
+    tables = {
         "assets": assets,
         "daily_prices": conform(st.daily_prices.join(ids, "symbol"), "daily_prices"),
         "macro_indicators": conform(st.macro_indicators, "macro_indicators"),
-        "market_events": conform(events, "market_events"),
+        "market_events": conform(landed.event_entries(spark, source_dir), "market_events"),
         "etf_flows": conform(st.etf_flows.join(ids, "symbol"), "etf_flows"),
         "energy_mining": conform(st.energy_mining, "energy_mining"),
-    }, st, as_of)
+    }
+    return publish(spark, tables, V.all_views(st, tables["market_events"], as_of))
 
 
 def register_stored_views(spark: SparkSession, warehouse: str, as_of: dt.date | None = None) -> list[str]:
@@ -60,63 +63,62 @@ def register_stored_views(spark: SparkSession, warehouse: str, as_of: dt.date |
     Nothing is derived again from landed rows.  Open events last until ``as_of``,
     by default the latest stored gold date.
     """
-    st = StoredMarket(stored_market(spark, warehouse))
-    if as_of is None:
-        as_of = st.market.filter("gold_price IS NOT NULL").agg(F.max("date")).first()[0] or C.DEFAULT_START
-    return publish({t: read_stored(spark, warehouse, t) for t in TABLE_NAMES}, st, as_of)
-
-
-@dataclass
-class StoredMarket:
-    """Wide market rows for the views, read from stored tables."""
+    return publish(spark, {t: read_stored(spark, warehouse, t) for t in TABLE_NAMES}, stored_views(spark, warehouse, as_of))
 
-    market: DataFrame
 
-
-def publish(tables: dict[str, DataFrame], st: Staged | StoredMarket, as_of: dt.date) -> list[str]:
-    events = tables["market_events"]
-    tables = tables | {
-        "v_gold_dxy_fed": V.gold_dxy_fed_from(st),
-        "v_gold_during_events": V.gold_during_events_from(st, events.select(*V.EVENT_COLUMNS), as_of),
-        "v_macro_predictors": V.macro_predictors_from(st),
-        "v_asset_correlation": V.asset_panel_from(st),
-        "v_energy_mining_crisis": V.energy_mining_crisis_from(st, events.select(*V.EVENT_COLUMNS), as_of),
-    }
+def publish(spark: SparkSession, tables: dict[str, DataFrame], views: dict[str, DataFrame]) -> list[str]:
+    tables = tables | {VIEW_NAMES[name]: view for name, view in views.items()}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     for report in REPORTS_SQL:
-        events.sparkSession.sql(report)
+        spark.sql(report)
     return list(tables)
 
 
-#: The three reports as table functions: ``SELECT * FROM gold_period_return(DATE'2008-01-01', DATE'2008-12-31')``.
+def _rounded(value: str, places: int) -> str:
+    """Rounding of a double, ties away from zero."""
+    return f"sign({value}) * floor(abs({value}) * 1e{places} + 0.5) / 1e{places} + 0.0D"
+
+
+def _exact_mean(column: str, places: int) -> str:
+    """Mean of four-place values, summed as whole numbers and rounded once, ties away from zero."""
+    total = f"sum(CAST(round({column} * 10000) AS DECIMAL(28, 0)))"
+    step = 10 ** (4 - places)
+    return f"sign({total}) * ((2 * abs({total}) + {step} * count({column})) DIV ({2 * step} * count({column}))) / 1e{places}"
+
+
+#: The three reports as table functions, for any query: ``SELECT * FROM sp_gold_return_period('2008-01-01', '2008-12-31')``.
 REPORTS_SQL = [
-    """
-CREATE OR REPLACE TEMPORARY FUNCTION gold_period_return(p_start DATE, p_end DATE)
+    f"""
+CREATE OR REPLACE TEMPORARY FUNCTION sp_gold_return_period(p_start DATE, p_end DATE)
 RETURNS TABLE (period_start DATE, period_end DATE, gold_price_start DOUBLE, gold_price_end DOUBLE,
                absolute_return DOUBLE, return_pct DOUBLE)
-RETURN SELECT p_start, p_end, a.gold_price, b.gold_price, round(b.gold_price - a.gold_price, 4),
-              round((try_divide(b.gold_price, a.gold_price) - 1) * 100, 4)
-FROM (SELECT min_by(gold_price, price_date) AS gold_price FROM v_gold_dxy_fed WHERE price_date >= p_start) a
-CROSS JOIN (SELECT max_by(gold_price, price_date) AS gold_price FROM v_gold_dxy_fed WHERE price_date <= p_end) b
+RETURN SELECT p_start, p_end, opened, closed, {_rounded("(closed - opened)", 4)},
+              {_rounded("((try_divide(closed, opened) - 1) * 100)", 4)}
+FROM (SELECT min_by(gold_price, price_date) FILTER (WHERE opens) AS opened, max_by(gold_price, price_date) FILTER (WHERE closes) AS closed
+      FROM (SELECT gold_price, price_date, price_date >= p_start AS opens, price_date <= p_end AS closes FROM v_gold_dxy_fed))
 """,
-    """
-CREATE OR REPLACE TEMPORARY FUNCTION gold_by_fed_rate(threshold DOUBLE)
-RETURNS TABLE (below_threshold BOOLEAN, trading_days BIGINT, avg_gold_price DOUBLE, min_gold_price DOUBLE,
-               max_gold_price DOUBLE, avg_inflation_yoy DOUBLE, avg_real_rate DOUBLE)
-RETURN SELECT below, count(*), round(avg(gold_price), 2), round(min(gold_price), 2), round(max(gold_price), 2),
-              round(avg(inflation_yoy), 4), round(avg(real_rate_calc), 4)
-FROM (SELECT fed_rate < threshold AS below, * FROM v_macro_predictors WHERE fed_rate IS NOT NULL)
-GROUP BY below
+    f"""
+CREATE OR REPLACE TEMPORARY FUNCTION sp_macro_regime_analysis(threshold DOUBLE)
+RETURNS TABLE (regime STRING, trading_days BIGINT, avg_gold_price DOUBLE, min_gold_price DOUBLE, max_gold_price DOUBLE,
+               avg_inflation_yoy DOUBLE, avg_real_rate DOUBLE)
+RETURN SELECT regime, count(*), {_exact_mean("gold_price", 2)}, {_rounded("min(gold_price)", 2)}, {_rounded("max(gold_price)", 2)},
+              {_exact_mean("inflation_yoy", 4)}, {_exact_mean("real_rate_calc", 4)}
+FROM (SELECT concat(if(fed_rate < threshold, 'Fed < ', 'Fed >= '), format_string('%.4f', threshold), '%') AS regime, *
+      FROM v_macro_predictors WHERE fed_rate IS NOT NULL)
+GROUP BY regime
 """,
-    """
-CREATE OR REPLACE TEMPORARY FUNCTION mining_margins(p_start DATE, p_end DATE)
-RETURNS TABLE (record_date DATE, gold_price DOUBLE, mining_cost_index DOUBLE, gold_mining_margin DOUBLE,
-               margin_30d_avg DOUBLE)
-RETURN SELECT record_date, gold_price, mining_cost_index, gold_mining_margin,
-              round(avg(gold_mining_margin) OVER (ORDER BY record_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 4)
-FROM energy_mining JOIN v_gold_dxy_fed ON price_date = record_date
-WHERE record_date BETWEEN p_start AND p_end
+    f"""
+CREATE OR REPLACE TEMPORARY FUNCTION sp_mining_margin_history(p_start DATE, p_end DATE)
+RETURNS TABLE (record_date DATE, wti_oil DOUBLE, copper_price DOUBLE, mining_cost_index DOUBLE, gold_mining_margin DOUBLE,
+               mining_bull_signal INT, gold_price DOUBLE, margin_30d_avg DOUBLE)
+RETURN SELECT record_date, wti_oil, copper_price, mining_cost_index, gold_mining_margin, mining_bull_signal, gold_price,
+              sign(total) * ((2 * abs(total) + n) DIV (2 * n)) / 1e4
+FROM (SELECT e.*, g.gold_price, count(gold_mining_margin) OVER days AS n,
+             sum(CAST(gold_mining_margin * 10000 AS DECIMAL(20, 0))) OVER days AS total
+      FROM energy_mining e JOIN v_gold_dxy_fed g ON g.price_date = e.record_date
+      WHERE e.record_date BETWEEN p_start AND p_end
+      WINDOW days AS (ORDER BY record_date ROWS BETWEEN {C.MARGIN_MEAN_ROWS - 1} PRECEDING AND CURRENT ROW))
 """,
 ]
 
@@ -135,13 +137,13 @@ GROUP BY year(price_date)
 def run_read_only(spark: SparkSession, sql: str) -> DataFrame:
     """Run one query; anything that writes, calls Java code or reads files by path is refused.
 
-    The text is first parsed as a subquery, a place where only a query can stand.
+    The parser is asked for a query and nothing else, so commands do not pass.
     """
     body = sql.strip().removesuffix(";")
     if CODE_CALLS.search(body):
         raise ValueError("functions that call Java code are not accepted")
     try:
-        spark._jsparkSession.sessionState().sqlParser().parsePlan(f"SELECT * FROM (\n{body}\n)")
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(body)
     except Exception as error:
         raise ValueError("only a single read-only query is accepted") from error
     by_path = spark.conf.get("spark.sql.runSQLOnFiles")
@@ -165,6 +167,40 @@ def sql_over_views(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL,
     return run_read_only(spark, sql)
 
 
+#: (query, its key column) by call number.
+REPORT_CALLS = {
+    1: ("SELECT * FROM sp_gold_return_period('2001-03-10', '2002-09-20')", "period_start"),
+    2: ("SELECT * FROM sp_gold_return_period('2020-01-01', '2020-12-31')", "period_start"),
+    3: ("SELECT * FROM sp_macro_regime_analysis(2.0)", "regime"),
+    4: ("SELECT * FROM sp_mining_margin_history('2001-06-01', '2002-06-30')", "record_date"),
+    5: ("SELECT * FROM sp_mining_margin_history('2020-01-01', '2023-12-31')", "record_date"),
+}
+
+
+def measures_of(report: DataFrame, key: str) -> DataFrame:
+    """One row per row and numeric column of a report; NULL values keep theirs."""
+    numbers = [f.name for f in report.schema if isinstance(f.dataType, T.NumericType)]
+    rows = report.select(F.col(key).cast("string").alias("row_key"), *[F.col(c).cast("double").alias(c) for c in numbers])
+    return rows.unpivot("row_key", numbers, "measure", "value")
+
+
+def report_calls(spark: SparkSession, warehouse: str, calls: dict[int, tuple[str, str]] = REPORT_CALLS) -> DataFrame:
+    """Run queries that call the reports on the stored warehouse and list all their numbers."""
+    register_stored_views(spark, warehouse)
+    out = None
+    for number, (sql, key) in calls.items():
+        part = measures_of(run_read_only(spark, sql), key).select(F.lit(number).alias("call_no"), "row_key", "measure", "value")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def report_calls_from_sql(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the warehouse, then call the three reports on it from SQL."""
+    base = output_base(spark, "report_calls_from_sql", out_dir)
+    nightly_refresh(spark, source_dir, base)
+    return report_calls(spark, f"{base}/warehouse")
+
+
 # Question intents: name, pattern (matched case-insensitively on the whole text), parameter kind.
 INTENTS: list[tuple[str, str, str]] = [
     ("fund_premium", r"premium", "none"),

@@ -20,7 +20,7 @@ from goldlake.functions.columns import (
 )
 from goldlake.operators.intervals import interval_join
 from goldlake.operators.timeseries import (
-    asof_lookup, forward_fill, full_window_above_mean, latest_rows, ordered, trailing,
+    asof_lookup, forward_fill, full_window_above_mean, latest_rows, ordered, running, trailing,
 )
 from goldlake.plans.market_frame import STAGED_TABLES_SQL
 from goldlake.plans.views import events_of, resolve_as_of
@@ -47,6 +47,35 @@ def keyed_feature_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return keyed_features_from(daily_closes(spark, source_dir))
 
 
+def backtest_signal(panel: DataFrame, keys=KEY) -> DataFrame:
+    """Per key, growth of an account that is only invested after a 1 in ``above_mean_20``, against always holding.
+
+    Rows without a close above 0 are left out first.  A step from one row to the
+    next multiplies the account by the ratio of their closes if the signal of the
+    row it starts from is 1.  ``max_drawdown`` is the deepest fall below the
+    highest account so far, the start at 1 included.
+    """
+    w = ordered(keys, "price_date")
+    steps = panel.filter(F.col("close") > 0).select(
+        *keys, "price_date", "close", F.lag("close").over(w).alias("_before"), F.lag("above_mean_20").over(w).alias("_held"))
+    first = F.first("close").over(w)
+    # The account is a running product, kept as a sum of logarithms.
+    gain = F.when(F.col("_held") == 1, F.ln(F.col("close") / F.col("_before"))).otherwise(0.0)
+    so_far = running(w)
+    accounts = steps.select(*keys, "price_date", "_before", "_held", (F.col("close") / first).alias("_hold"), F.sum(gain).over(so_far).alias("_log"))
+    peak = F.greatest(F.lit(0.0), F.max("_log").over(so_far))
+    falls = accounts.withColumn("_fall", F.lit(1.0) - F.exp(F.col("_log") - peak)).filter(F.col("_before").isNotNull())
+    return falls.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_steps"), F.sum(F.when(F.col("_held") == 1, 1).otherwise(0)).alias("n_held"),
+        F.exp(F.max_by("_log", "price_date")).alias("signal_growth"), F.max_by("_hold", "price_date").alias("hold_growth"),
+        F.max("_fall").alias("max_drawdown"))
+
+
+def signal_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every instrument held only after its 20-row mean signal, compared with always holding it."""
+    return backtest_signal(keyed_feature_panel(spark, source_dir))
+
+
 def forward_returns_of(closes: DataFrame, rows: int = C.RETURN_ROWS, keys=KEY) -> DataFrame:
     w = ordered(keys, "price_date")
     fwd = pct_change(F.lead("close", rows).over(w), F.col("close"))
@@ -197,6 +226,29 @@ select symbol, price_date, close, sign(r) * floor(abs(r) * 10000 + 0.5) / 10000
 from k
 """
 
+SIGNAL_BACKTEST_SQL = f"""
+with panel as ({KEYED_FEATURE_PANEL_SQL}),
+steps as (
+  select symbol, price_date, close, close / lag(close) over w as factor, lag(above_mean_20) over w as held,
+    first_value(close) over w as opened
+  from panel where close > 0
+  window w as (partition by symbol order by price_date)
+),
+accounts as (
+  select *, product(case when held = 1 then factor else 1 end) over (
+    partition by symbol order by price_date rows between unbounded preceding and current row) as account
+  from steps
+),
+peaks as (
+  select *, greatest(1, max(account) over (
+    partition by symbol order by price_date rows between unbounded preceding and current row)) as peak
+  from accounts
+)
+select symbol, count(*) as n_steps, count(*) filter (where held = 1) as n_held, arg_max(account, price_date) as signal_growth,
+  arg_max(close / opened, price_date) as hold_growth, max(1 - account / peak) as max_drawdown
+from peaks where factor is not null group by symbol
+"""
+
 FORWARD_RETURN_PANEL_SQL = STAGED_TABLES_SQL + _CLOSES + """
 select * from (
   select symbol, price_date, close,

@@ -127,6 +127,17 @@ def energy_mining_crisis(spark: SparkSession, source_dir: str, as_of: dt.date |
     return energy_mining_crisis_from(Staged(spark, source_dir), events_of(spark, source_dir), as_of)
 
 
+def all_views(st: Staged, events: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    """The five views over one set of market rows and events, by name."""
+    return {
+        "gold_dxy_fed": gold_dxy_fed_from(st),
+        "gold_during_events": gold_during_events_from(st, events.select(*EVENT_COLUMNS), as_of),
+        "macro_predictors": macro_predictors_from(st),
+        "asset_panel": asset_panel_from(st),
+        "energy_mining_crisis": energy_mining_crisis_from(st, events.select(*EVENT_COLUMNS), as_of),
+    }
+
+
 def period_return_from(gold: DataFrame, periods: DataFrame) -> DataFrame:
     """Gold return between ``period_start`` and ``period_end`` for every period row.
 

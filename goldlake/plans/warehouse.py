@@ -46,7 +46,7 @@ STORED_TYPES: dict[str, list[tuple[str, T.DataType]]] = {
                          ("treasury_2y", DEC6), ("real_rate_calc", DEC8), ("yield_curve_10y2y", DEC8),
                          ("cpi_index", DEC10), ("inflation_yoy", DEC8), ("unemployment", DEC6),
                          ("m2_supply", DEC20)],
-    "market_events": [("event_id", T.IntegerType()), ("event_start", T.DateType()), ("event_end", T.DateType()),
+    "market_events": [("event_id", T.LongType()), ("event_start", T.DateType()), ("event_end", T.DateType()),
                       ("event_type", T.StringType()), ("event_name", T.StringType()), ("region", T.StringType()),
                       ("impact_on_gold", T.StringType())],
     "etf_flows": [("asset_id", T.IntegerType()), ("flow_date", T.DateType()), ("etf_price", DEC15),

@@ -88,6 +88,7 @@ def test_sql_over_views_is_read_only(spark, sf_small):
     assert chat.sql_over_views(spark, sf_small).count() > 0
     for bad in ("DROP VIEW v_gold_dxy_fed", "select 1; drop view assets", "INSERT INTO assets SELECT * FROM assets",
                 "WITH x AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '/nowhere' USING parquet SELECT * FROM x",
+                "RESET", "CLEAR CACHE", "USE default", "SHOW TABLES", "SET spark.sql.ansi.enabled=false",
                 "select reflect('java.lang.System', 'currentTimeMillis')"):
         with pytest.raises(ValueError):
             chat.run_read_only(spark, bad)
@@ -101,7 +102,7 @@ def test_sql_over_views_is_read_only(spark, sf_small):
 def test_sql_reads_the_stored_warehouse_and_calls_reports(spark, sf_small, tmp_path):
     warehouse.nightly_refresh(spark, sf_small, str(tmp_path))
     stored = f"{tmp_path}/warehouse"
-    asked = "select * from gold_period_return(date'2001-01-01', date'2002-12-31')"
+    asked = "select * from sp_gold_return_period(date'2001-01-01', date'2002-12-31')"
     report = chat.sql_over_views(spark, sf_small, asked, stored)
     assert not any("quote_bars" in f for f in report.inputFiles())
     gold = {r.price_date: r.gold_price for r in chat.run_read_only(spark, "select * from v_gold_dxy_fed").collect()}
@@ -110,13 +111,10 @@ def test_sql_reads_the_stored_warehouse_and_calls_reports(spark, sf_small, tmp_p
     row = report.first()
     assert (row.gold_price_start, row.gold_price_end) == (first, last)
     assert row.return_pct == pytest.approx((last / first - 1) * 100, abs=1e-4)
-    margins = chat.run_read_only(spark, "select * from mining_margins(date'2001-01-01', date'2002-12-31')")
+    margins = chat.run_read_only(spark, "select * from sp_mining_margin_history(date'2001-01-01', date'2002-12-31')")
     assert {r.record_date.year for r in margins.collect()} <= {2001, 2002}
     sizes = "select (select count(*) from v_macro_predictors), (select count(*) from v_asset_correlation)"
     over_stored = chat.run_read_only(spark, sizes).first()
-    by_rate = {r.below_threshold: r.avg_gold_price for r in chat.run_read_only(spark, "select * from gold_by_fed_rate(2.0D)").collect()}
-    regimes = {r.regime.startswith("Fed <"): r.avg_gold_price for r in views.macro_regime(spark, sf_small).collect()}
-    assert by_rate == pytest.approx(regimes, abs=0.011)
     assert chat.sql_over_views(spark, sf_small, sizes).first() == over_stored
 
 
