@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 #: Open sequences a task holds before it closes them by cutting: bounds memory at 8 KB each.
 OPEN_SEQUENCES = 2048
-#: The last, partly filled sequence of a task is cut into powers of two down to this length.
-SHORTEST_TOKENS = 64
 END_OF_DOCUMENT = 1
+#: Special tokens of the vocabulary, which texts may hold as plain strings.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SEQUENCE_BITS = 36
 
 #: How byte-level BPE splits a text before merging: contractions, letters, digits, other signs, white space.
@@ -108,13 +108,13 @@ class SequencePacker:
             self._put(waiting[low][1], waiting[low][0])
 
     def finish(self) -> None:
-        """Close everything; the last sequence is cut into powers of two, so that only its tail is padded."""
+        """Close everything; the last sequence is cut into powers of two, which need no padding."""
         self._close_by_cutting()
         pieces = [p for sequences in self.levels.values() for s in sequences for p in s]
         self.levels = {}
         rest = sum(len(p[2]) for p in pieces)
         while rest:
-            room = min(rest, max(SHORTEST_TOKENS, 1 << (rest.bit_length() - 1)))
+            room = 1 << (rest.bit_length() - 1)
             sequence, rest = [], rest - room
             while room:
                 doc, start, ids = pieces.pop()
@@ -136,8 +136,9 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
 
     ``ranks_path`` names a byte-level BPE rank file on the machine that starts the
     job (default: ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``); its content is
-    broadcast.  Every document ends with token 1.  ``sequence_tokens`` is the
-    length of the padded sequence.
+    broadcast.  A special token's string in a text gives that token.  Every document
+    ends with token 1.  ``sequence_tokens`` is the length of the sequence: 2048, or
+    a smaller power of two for the last few of a task.  Nothing is padded.
 
     Null and empty texts give that one token.  Null and repeated ids are kept as
     they are, each row packed by itself; other columns are not looked at.  No rows
@@ -151,7 +152,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
         import tiktoken
         from pyspark import TaskContext
 
-        encoder = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens=SPECIAL_TOKENS)
         packer, number = SequencePacker(), TaskContext.get().partitionId() << SEQUENCE_BITS
 
         def finished() -> pa.RecordBatch:
@@ -159,10 +160,9 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
             rows = []
             for sequence in packer.done:
                 used = sum(len(ids) for _, _, ids in sequence)
-                padded = used if used & (used - 1) == 0 else SEQUENCE_TOKENS if used > SHORTEST_TOKENS else SHORTEST_TOKENS
                 offset = 0
                 for (doc, tokens), start, ids in sequence:
-                    rows.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), tokens, number, offset, padded))
+                    rows.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), tokens, number, offset, used))
                     offset += len(ids)
                 number += 1
             packer.done = []
@@ -171,7 +171,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
         names = [f.split()[0] for f in PIECE_SCHEMA.split(", ")]
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 packer.add((doc, len(ids)), ids)
                 if len(packer.done) >= 4096:
                     yield finished()

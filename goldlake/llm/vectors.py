@@ -178,9 +178,26 @@ def _by_list(table: pa.Table) -> dict[int, np.ndarray]:
     return dict(zip(names.tolist(), np.split(row[order], start[1:])))
 
 
+def _nearest_of_all(asked: np.ndarray, own: np.ndarray, ids: np.ndarray, own_id: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exactly the ``count`` best of all vectors given, ties to smaller ids, and their scores."""
+    best, score = np.zeros(0, np.int64), np.zeros(0)
+    for lo in range(0, len(own), 8192):
+        best = np.concatenate([best, ids[lo:lo + 8192]])
+        score = np.concatenate([score, (asked * own[lo:lo + 8192]).sum(axis=1)])
+        order = np.lexsort((best, -score))
+        order = order[best[order] != own_id][:count]
+        best, score = best[order], score[order]
+    return best, score
+
+
 def _compare(count: int):
-    """The best ``count`` vectors of one part of a cell for each query that reads it."""
-    # No vector has more than count + 1 equals, each in up to COPIES lists, so ties at the end fit into this many.
+    """The best ``count`` vectors of one part of a cell for each query that reads it.
+
+    A buffer holds the best vectors by a fast product.  Where so many are equally
+    near that the buffer may have lost one that counts, the query is compared with
+    all vectors of its lists once more.
+    """
+    # No vector has more than count + 1 equals, each in up to COPIES lists.
     keep = COPIES * (2 * count + 2)
 
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
@@ -190,8 +207,8 @@ def _compare(count: int):
             own, asked = flat.reshape(vectors.num_rows, -1), _matrix(queries.column("vector").combine_chunks())
             own_ids, asked_ids = (t.column("vec_id").to_numpy() for t in (vectors, queries))
             best, score = np.zeros((len(asked), keep), np.int64), np.full((len(asked), keep), -np.inf)
-            readers = _by_list(queries)
-            for name, members in _by_list(vectors).items():
+            readers, held = _by_list(queries), _by_list(vectors)
+            for name, members in held.items():
                 reader = readers.get(name, ())
                 for lo in range(0, len(members) if len(reader) else 0, 2048):
                     some = members[lo:lo + 2048]
@@ -209,6 +226,16 @@ def _compare(count: int):
                 real = np.isfinite(exact)
                 real[:, 1:] &= (ids[:, 1:] != ids[:, :-1]) | (exact[:, 1:] != exact[:, :-1])
                 real &= np.cumsum(real, axis=1) <= count
+                # The last one listed must stand clear of the worst in the buffer, by more than rounding.
+                last = np.where(real, exact, np.inf).min(axis=1)
+                worst = score[lo:lo + 256].min(axis=1)
+                crowded = np.isfinite(worst) & (last - worst <= 1e-9 * np.abs(score[lo:lo + 256]).max(axis=1))
+                for k in np.flatnonzero(crowded):
+                    lists = queries.column("lists")[lo + int(k)].as_py()
+                    members = np.unique(np.concatenate([held[name] for name in lists if name in held]))
+                    found = _nearest_of_all(part[k], own[members], own_ids[members], int(own_id[k, 0]), count)
+                    out.append((np.full(len(found[0]), own_id[k, 0]), *found))
+                real &= ~crowded[:, None]
                 out.append((np.broadcast_to(own_id, ids.shape)[real], ids[real], exact[real]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], map(pa.array, columns))))

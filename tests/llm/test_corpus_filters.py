@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from goldlake.llm import decontamination, line_dedup, near_dedup, packing, quality, secrets, sharding, toxicity, url_filter
 from goldlake.llm.components import connected_components
@@ -150,11 +153,23 @@ def test_packing_is_an_exact_round_trip_with_little_padding(spark):
                 assert start == at and length > 0
                 at += length
             assert at == rows[0][2] if size else at <= rows[0][2] <= 2048
-    used = sum(p.length for p in pieces)
-    assert sum(rows[0][2] for rows in places.values()) - used <= 2 * packing.SHORTEST_TOKENS
+    # Sequences are padded to full length unless theirs is a power of two.
+    lengths = [sum(length for _, length, _ in rows) for rows in places.values()]
+    assert all(n & (n - 1) == 0 for n in lengths) and max(lengths) == packing.SEQUENCE_TOKENS
     assert spans[0] == [(0, 1, 1)]
 
 
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [None, "", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", " <|endoftext|", "don't  STOP\t\n\n 12é😀 　x", "՘ \x1c\x85a"]
+    texts += ["".join(map(chr, range(lo, lo + 400))) for lo in range(0, 0xD000, 4000)]
+    got = {p.doc_id: (p.length, p.ids_crc32) for p in packing.pack_documents(_docs(spark, texts).repartition(len(texts), "doc_id")).collect() if p.length == p.doc_tokens}
+    assert len(got) > 5
+    for doc, found in got.items():
+        ids = [*tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+        assert found == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
 def test_random_token_sizes_keep_every_token(spark):
     rng = np.random.default_rng(4)
     packer = packing.SequencePacker(capacity=64, open_limit=10)

@@ -26,6 +26,16 @@ def test_neighbours_of_clustered_vectors_copies_and_odd_rows(spark):
     assert found.query_id.nunique() == 70 and hits / (20 * 70) >= 0.9
 
 
+def test_many_equally_near_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(5)
+    rows = [(0, [1.0, 0.0, 0.0])]
+    for i, angle in enumerate(rng.permutation(390)):
+        rows.append((i + 1, [0.5, float(np.cos(angle)), float(np.sin(angle))]))
+    rows += [(1000 + i, [0.4, float(x), 0.1]) for i, x in enumerate(rng.normal(size=300))]
+    found = vectors.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 21)) and {r.score for r in found} == {0.5}
+
+
 def test_few_and_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vectors.nearest_neighbours(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
