@@ -27,8 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goldlake.llm.stored import stored
-
 #: How a text is split before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where a text can be cut without changing its tokens: after a word, before a space or line break.
@@ -36,8 +34,8 @@ CUT_PATTERN = r"(?<=\S)(?=[ \n])"
 #: Text of one block; a longer document is a block of its own.
 BLOCK_CHARACTERS = 12 << 20
 BLOCK_BITS = 36
-#: Packed lengths of the words of one bucket, about 250,000 words of which a task remembers the distinct ones; and the fewest buckets.
-BUCKET_BYTES, LEAST_BUCKETS = 100_000, 64
+#: Text per bucket of words, of which a task remembers the distinct ones; and the fewest buckets.
+BUCKET_BYTES, LEAST_BUCKETS = 16 << 20, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -74,7 +72,10 @@ def unpack_words(lengths: bytes, texts: bytes) -> list[bytes]:
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block: its documents' ids and sizes in words, the word at every place, and its distinct words."""
+    """One row per block: its documents' ids and sizes in words, the word at every place, and its distinct words.
+
+    A block is named by a hash of its number and content.
+    """
     from pyspark import TaskContext
 
     cut = re.compile(CUT_PATTERN).split
@@ -89,7 +90,9 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number_of = np.empty(len(rank), np.uint32)
         number_of[rank] = np.arange(len(rank))
         words = list(index)
-        row = (number, docs, sizes, pack(number_of[order]), *pack_words([words[k].encode() for k in rank]))
+        packed = (pack(number_of[order]), *pack_words([words[k].encode() for k in rank]))
+        name = xxhash.xxh3_64_intdigest(b"".join([str(number).encode(), *packed])) - 2**63
+        row = (name, docs, sizes, *packed)
         return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, _BLOCKS.types)], names=_BLOCKS.names)
 
     for batch in batches:
@@ -161,6 +164,8 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, counts, ids = (np.concatenate(column) if parts else none for column in (zip(*parts) if parts else [()] * 3))
             length, begin = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
             length[words], begin[words] = counts, np.cumsum(counts, dtype=np.int64) - counts
+            if len(order) and not parts:
+                raise ValueError("the documents came in another order when they were read again; store them first")
             starts = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])
             for lo in range(0, len(docs.values), 1024):
                 cuts = starts[lo:lo + 1025]
@@ -180,11 +185,14 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, id_column:
     ``byte_bpe_multi_50k.tiktoken`` in ``$TOKENIZER_DIR``).  Null and empty texts
     have no ids.  Null and repeated document ids are kept, each row encoded by
     itself; other columns are not looked at.  No rows give no rows.
+
+    The documents are read twice, for their words and for the places of these, and
+    must come in the same order both times, as stored tables do; else the job stops.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
-    blocks = stored(docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(
-        _word_blocks, "block long, docs array<long>, sizes array<long>, places binary, lengths binary, texts binary"), "word-blocks")
-    buckets = max(LEAST_BUCKETS, (blocks.agg(F.sum(F.octet_length("lengths"))).first()[0] or 0) // BUCKET_BYTES)
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string").alias("text"))
+    blocks = texts.mapInArrow(_word_blocks, "block long, docs array<long>, sizes array<long>, places binary, lengths binary, texts binary")
+    buckets = max(LEAST_BUCKETS, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
     dealt = blocks.select("block", "lengths", "texts").mapInArrow(_deal_words(buckets), "block long, bucket int, words binary, lengths binary, texts binary")
     found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encoder(ranks), "block long, words binary, counts binary, ids binary")
     # What meets here are the distinct words of one block.
