@@ -1,8 +1,9 @@
 """Find secrets in texts: fixed patterns, and random-looking strings told apart by two Markov models.
 
 One model holds how characters follow each other in random strings, the other in
-ordinary words and identifiers.  A long token is a secret if the first explains it
-better by a clear margin.  Everything runs as Spark expressions.
+ordinary words, numbers and identifiers.  A long token is a secret if the first
+explains it better by a clear margin.  Signs that join the parts of paths, dates and
+names count for neither.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ MARGIN = 12.0
 #: Documents whose words are the samples of ordinary strings; each also gives one random string.
 SAMPLE_DOCUMENTS = 2_000
 
-#: How many sightings of a character weigh as much as the general frequencies.
-LEAN = 5.0
+#: How many sightings of a character weigh as much as what usually follows characters of its kind.
+LEAN = 20.0
+#: Share of characters that follow only the kind of the one before, so that no single unseen pair decides.
+LOOSE = 0.2
 
 #: Character codes covered by the models, from "+" to "z".
 FIRST_CODE, CODES = 43, 80
@@ -63,23 +66,34 @@ def pair_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, from samples (token, is_secret).
 
     Each model gives the chance of the second character after the first.  Where it
-    has seen the first character seldom, it leans on how common the second is.
-    Tokens shorter than two characters, null tokens and null labels teach nothing.
+    has seen the first character seldom, it leans on how often small letters,
+    capitals and digits follow each other, and on how common the second is among
+    its kind.  Pairs with any other character have ratio 0.  Tokens shorter than two
+    characters, null tokens and null labels teach nothing.
     """
     counted = (
         samples.where(F.col("token").rlike(f"^[{TOKEN_CHARACTERS}]{{2,}}$") & F.col("is_secret").isNotNull())
         .select("is_secret", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("is_secret", "pair").count().collect()
     )
-    logs = {}
-    for secret in (True, False):
-        seen = [[0] * CODES for _ in range(CODES)]
+    kinds = {chr(FIRST_CODE + i): i for i in range(CODES)}
+    kinds = [{i for c, i in kinds.items() if test(c)} for test in (str.islower, str.isupper, str.isdigit)]
+    ratios = [0.0] * (CODES * CODES)
+    for secret, sign in ((True, 1), (False, -1)):
+        seen = [0] * (CODES * CODES)
         for row in counted:
             if row.is_secret == secret:
-                seen[row.pair // CODES][row.pair % CODES] = row["count"]
-        common = [sum(column) + 0.5 for column in zip(*seen)]
-        common = [n / sum(common) for n in common]
-        logs[secret] = [math.log((n + LEAN * c) / (sum(row) + LEAN)) for row in seen for n, c in zip(row, common)]
-    return [round(a - b, 4) for a, b in zip(logs[True], logs[False])]
+                seen[row.pair] = row["count"]
+        for first_kind in kinds:
+            follow = [0.5 + sum(seen[a * CODES + b] for a in first_kind for b in kind) for kind in kinds]
+            for kind, share in zip(kinds, follow):
+                common = {b: 0.5 + sum(seen[a * CODES + b] for own in kinds for a in own) for b in kind}
+                for a in first_kind:
+                    after = sum(seen[a * CODES + b] for own in kinds for b in own)
+                    for b in kind:
+                        kindly = share / sum(follow)
+                        learned = (seen[a * CODES + b] + LEAN * kindly * common[b] / sum(common.values())) / (after + LEAN)
+                        ratios[a * CODES + b] += sign * math.log((1 - LOOSE) * learned + LOOSE * kindly / len(kind))
+    return [round(ratio, 4) for ratio in ratios]
 
 
 def random_spans(text: Column, ratios: list[float], margin: float = MARGIN) -> Column:
@@ -108,18 +122,26 @@ def find_secrets(docs: DataFrame, samples: DataFrame, text_column: str = "text")
 
 
 def labelled_strings(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Samples (token, is_secret): words of some documents, and as many documents' ids turned into random strings.
+    """Samples (token, is_secret): strings of some documents and their ids, and random strings made from these ids.
 
-    Takes the ids with the smallest hash, and the words of all rows with those ids.
-    Words that hold a digit are left out, since they may be secrets themselves.
+    Takes the ids with the smallest hash, and the texts of all rows with those ids.
+    Strings long enough to be judged are left out, since they may be secrets themselves.
+    Words also count as written in names: in capitals, and run together with capitals between them.
     """
     # Only ids are sorted; there are at most ``rows`` of them left to broadcast.
     chosen = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
-    random = chosen.select(F.explode(F.array(F.base64(F.unhex(digest)), digest, F.upper(F.substring(F.base64(F.unhex(digest)), 1, 24)))).alias("token"), F.lit(True).alias("is_secret"))
+    digest = F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256)))
+    random = chosen.select(F.explode(F.array(digest, F.upper(F.substring(digest, 1, 24)))).alias("token"), F.lit(True).alias("is_secret"))
     some = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = some.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z_-]{4,}"), F.lit(0))).alias("token"), F.lit(False).alias("is_secret"))
-    return random.unionByName(words)
+    strings = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"[{TOKEN_CHARACTERS}]{{2,}}"), F.lit(0))
+    strings = F.filter(strings, lambda token: F.length(token) < TOKEN_LENGTH)
+    some = some.select(strings.alias("strings"), F.col("doc_id").cast("string").alias("number"))
+    words = F.filter("strings", lambda token: token.rlike("^[A-Za-z]+$"))
+    joined = lambda word, k: F.concat(F.lower(word), F.initcap(F.get("words", k + 1)))
+    some = some.withColumn("words", words)
+    named = F.concat(F.transform("words", F.upper), F.transform("words", joined))
+    ordinary = some.select(F.explode(F.concat("strings", F.array("number"), named)).alias("token"), F.lit(False).alias("is_secret"))
+    return random.unionByName(ordinary)
 
 
 def _listed(spans: Column) -> Column:

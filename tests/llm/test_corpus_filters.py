@@ -214,6 +214,21 @@ def test_secrets_at_code_point_positions(spark):
     assert found[4] == [("random", key)]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_learned_strings_tell_random_keys_from_paths_and_names(spark, root, scale):
+    docs = spark.read.parquet(f"{root}/{scale}/documents.parquet").select("doc_id", "text")
+    ordinary = ["usr/local/lib/python/site-packages", "docs/en/latest/reference/configuration/index", "2021-03-04-2021-03-05-2021", "=" * 24,
+                "getUserAccountConfigurationManager", "MAXIMUM_CONNECTION_RETRY_COUNT", "image-2023-11-05-1200x800-final", "00000000000000000000",
+                "org/apache/commons/lang3/StringUtils", "test_user_can_log_in_with_2_factors"]
+    rng = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters + extra, k=rng.randrange(24, 45))) for extra in ("", "+/") for _ in range(100)]
+    asked = _docs(spark, [f"see {token} there" for token in ordinary + keys])
+    found = {r.doc_id for r in secrets.find_secrets(asked, secrets.labelled_strings(docs)).collect() if any(s.kind == "random" for s in r.secrets)}
+    assert not [ordinary[k] for k in found if k < len(ordinary)]
+    assert len(found) >= 0.9 * len(keys)
+
+
 def test_url_verdicts_reach_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [(1, "https://WWW.Example.org/en/12?x", None), (2, "http://a.net/p", link.format("https://shop.com/de/1")), (3, "https://shop.com/de/1", ""),
