@@ -18,7 +18,7 @@ RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?\burl\s*=\s*([^"'\s>]+)"""
+REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -42,13 +42,26 @@ def address_node(host: Column, path: Column) -> Column:
     return F.when(host != "", F.md5(F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, "/+$", "")).cast("binary")))
 
 
+def full_address(target: Column, host: Column, path: Column) -> Column:
+    """A link's target as seen from a page; null for places within the page, other schemes and paths with ``..``."""
+    page = F.concat(F.lit("http://"), host)
+    folder = F.regexp_replace(F.when(path == "", "/").otherwise(path), "[^/]*$", "")
+    return (F.when(target.contains("://"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when((host == "") | target.rlike(r"^$|^[?#]|^[A-Za-z][A-Za-z0-9+.-]*:|(^|/)\.\.(/|$)"), None)
+            .when(target.startswith("/"), F.concat(page, target))
+            .otherwise(F.concat(page, folder, F.regexp_replace(target, r"^(\./)+", ""))))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) between address nodes, from canonical links and refresh redirects to full addresses."""
+    """Edges (a, b) between address nodes, from canonical links and refresh redirects."""
     html = F.coalesce("html", F.lit(""))
     targets = F.array(F.when(html.contains("canonical"), F.regexp_extract(html, CANONICAL, 1)),
                       F.when(F.lower(html).contains("http-equiv"), F.regexp_extract(html, REFRESH, 1)))
-    linked = pages.select(address_node(*host_and_path(F.col("url"))).alias("a"), F.explode(targets).alias("target"))
-    return linked.select("a", address_node(*host_and_path(F.col("target"))).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    host, path = host_and_path(F.col("url"))
+    linked = pages.select(host.alias("host"), path.alias("path"), F.explode(targets).alias("target")).where("target <> ''")
+    target = full_address(F.col("target"), F.col("host"), F.col("path"))
+    return linked.select(address_node(F.col("host"), F.col("path")).alias("a"), address_node(*host_and_path(target)).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, redirects: DataFrame | None = None) -> DataFrame:

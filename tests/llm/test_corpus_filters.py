@@ -243,6 +243,16 @@ def test_url_verdicts_reach_aliases(spark):
     assert got[6] == got[7] == ("", "", None, "allow")
 
 
+def test_url_verdicts_follow_relative_links(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', """<meta http-equiv="refresh" content="0; url='{}'">"""
+    pages = [(1, "http://a.net/x", canonical.format("//shop.com/de/1")), (2, "http://shop.com/old", refresh.format("/de/2")),
+             (3, "http://shop.com/de-index/p", canonical.format("./q")), (4, "http://shop.com/de-index/q", refresh.format("https://shop.com/de/3")),
+             (5, "http://b.net/x", canonical.format("#top")), (6, "http://b.net/y", canonical.format("mailto:a@b.net")), (7, "no address", canonical.format("/de/1"))]
+    pages += [(10 + k, f"https://shop.com/de/{k}", None) for k in (1, 2, 3)]
+    rows = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {1, 2, 3, 4, 11, 12, 13}
+
+
 def test_classifiers_learn_from_labels_and_score_odd_rows(spark):
     rng = random.Random(1)
     texts, marks = [None, ""], [(0, 1, 0), (1, 1, 0)]
