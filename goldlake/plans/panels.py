@@ -22,7 +22,7 @@ from goldlake.operators.intervals import interval_join
 from goldlake.operators.timeseries import (
     asof_lookup, forward_fill, full_window_above_mean, latest_rows, ordered, running, trailing,
 )
-from goldlake.plans.market_frame import STAGED_TABLES_SQL
+from goldlake.plans.market_frame import STAGED_TABLES_SQL, Staged
 from goldlake.plans.views import events_of, resolve_as_of
 from goldlake.sources.scans import daily_closes, daily_quote_scan, macro_series_scan
 
@@ -204,6 +204,23 @@ def regional_inflation_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional_indicators_from(macro_series_scan(spark, source_dir))
 
 
+def real_rate_regimes(panel: DataFrame, gold: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Gold prices per area on dates when its policy rate is below, or at or above, the threshold."""
+    stored = panel.select("area", "date", *[round_half_away(c, 4).alias(c) for c in ("fed_rate", "inflation_yoy", "real_rate_calc")])
+    # Gold has one row per date.
+    days = stored.join(F.broadcast(gold.select(F.col("price_date").alias("date"), round_half_away("gold_price", 4).alias("gold_price"))), "date")
+    regime = F.concat(F.when(F.col("fed_rate") < threshold, "Fed < ").otherwise("Fed >= "), F.lit(f"{threshold:.4f}%"))
+    return days.groupBy("area", regime.alias("regime")).agg(
+        F.count(F.lit(1)).alias("trading_days"), exact_rounded_mean("gold_price", 2, input_places=4).alias("avg_gold_price"),
+        round_half_away(F.min("gold_price"), 2).alias("min_gold_price"), round_half_away(F.max("gold_price"), 2).alias("max_gold_price"),
+        exact_rounded_mean("inflation_yoy", 4).alias("avg_inflation_yoy"), exact_rounded_mean("real_rate_calc", 4).alias("avg_real_rate"))
+
+
+def regional_real_rate_regimes(spark: SparkSession, source_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Gold price statistics per economic area below and at or above a policy rate, with its mean inflation and real rate."""
+    return real_rate_regimes(regional_inflation_panel(spark, source_dir), Staged(spark, source_dir).gold, threshold)
+
+
 # Reference SQL (DuckDB).  The scan subqueries come from the staged-table chain.
 
 _CLOSES = ", closes as (select symbol, price_date, close from qscan where close is not null)\n"
@@ -346,3 +363,17 @@ select area, date, fed_rate, treasury_10y, treasury_2y, cpi_index, unemployment,
   treasury_10y - inflation_yoy as real_rate_calc, treasury_10y - treasury_2y as yield_curve_10y2y
 from f2 where fed_rate is not null
 """
+
+REGIONAL_REAL_RATE_REGIMES_SQL = f"""
+with panel as ({REGIONAL_INFLATION_PANEL_SQL}), prices as ({STAGED_TABLES_SQL} select * from gold),
+days as (
+  select area, fed_rate, cast(round(gold_price, 4) as decimal(18, 4)) as g, cast(round(inflation_yoy, 4) as decimal(18, 4)) as i,
+    cast(round(real_rate_calc, 4) as decimal(18, 4)) as r
+  from panel join prices on price_date = date
+)
+select area, case when round(fed_rate, 4) < 2 then 'Fed < 2.0000%' else 'Fed >= 2.0000%' end as regime, count(*) as trading_days,
+  round(sum(g) / count(*), 2) as avg_gold_price, cast(round(min(g), 2) as double) as min_gold_price,
+  cast(round(max(g), 2) as double) as max_gold_price,
+  round(sum(i) / count(i), 4) as avg_inflation_yoy, round(sum(r) / count(r), 4) as avg_real_rate
+from days group by 1, 2
+"""

@@ -34,8 +34,10 @@ from pyspark.sql import functions as F
 from goldlake import config as C
 from goldlake.functions.columns import nan_to_null, pct_change
 from goldlake.operators.timeseries import asof_lookup
+from goldlake.plans.market_frame import output_base
 from goldlake.session import shared_dir
 from goldlake.sources import landed
+from goldlake.sources.committed import replace_table
 from goldlake.sources.scans import bound_quotes, landed_quotes
 
 FILLED = [("FEDFUNDS", "fed_rate"), ("DGS10", "treasury_10y"), ("DGS2", "treasury_2y"), ("CPIAUCSL", "cpi_index"),
@@ -51,8 +53,20 @@ def _first_at_or_after(probes: DataFrame, probe: str, series: DataFrame, key: st
     return found.select(F.col("_p").alias(probe), F.col("fwd_value").alias(value))
 
 
-def replay_nightly_loads(spark: SparkSession, source_dir: str, start: dt.date = C.DEFAULT_START) -> DataFrame:
-    """The macro indicator table as grown by replaying every ok run under the strict mark."""
+def replay_nightly_loads(spark: SparkSession, source_dir: str, start: dt.date = C.DEFAULT_START,
+                         out_dir: str | None = None) -> DataFrame:
+    """The macro indicator table as grown by replaying every ok run under the strict mark, written and read back.
+
+    The stored table also holds ``load_number``, the place of the run that appended
+    a row among the ok runs; rows up to a number are the table as that run left it.
+    """
+    grown = replace_table(replay_loads(spark, source_dir, start),
+                          f"{output_base(spark, 'replay_nightly_loads', out_dir)}/replayed_macro_indicators")
+    return grown.drop("load_number")
+
+
+def replay_loads(spark: SparkSession, source_dir: str, start: dt.date = C.DEFAULT_START) -> DataFrame:
+    """The rows that every ok run appends to the macro indicator table, with the run's ``load_number``."""
     macro_start = start - dt.timedelta(days=C.MACRO_LOOKBACK_DAYS)
     bars = landed.quote_bars(spark, source_dir)
     obs = landed.macro_obs(spark, source_dir).filter(
@@ -90,7 +104,7 @@ def replay_nightly_loads(spark: SparkSession, source_dir: str, start: dt.date =
     reach = _first_at_or_after(first, "y", runs.filter(F.col("mark").isNotNull()), "mark", "i")
     appended = first.join(reach, "y").join(runs.select("i", "f", "fed0"), "i") \
         .filter((F.col("k") <= F.col("f")) & (F.col("y") >= F.col("fed0")))
-    path = appended.select(F.row_number().over(Window.orderBy("y")).alias("q"), F.col("y").alias("d"), "f", "pos") \
+    path = appended.select(F.row_number().over(Window.orderBy("y")).alias("q"), F.col("y").alias("d"), "f", "pos", "i") \
         .checkpoint()
 
     values = _visible_max(vintages, [s for s, _ in FILLED], path, "d")
@@ -105,7 +119,7 @@ def replay_nightly_loads(spark: SparkSession, source_dir: str, start: dt.date =
     return out.select(
         F.col("d").alias("indicator_date"), "fed_rate", "treasury_10y", "treasury_2y", "cpi_index", "unemployment",
         "m2_supply", infl.alias("inflation_yoy"), (F.col("treasury_10y") - infl).alias("real_rate_calc"),
-        (F.col("treasury_10y") - F.col("treasury_2y")).alias("yield_curve_10y2y"))
+        (F.col("treasury_10y") - F.col("treasury_2y")).alias("yield_curve_10y2y"), F.col("i").alias("load_number"))
 
 
 def _visible_max(vintages: DataFrame, series: list[str], path: DataFrame, date: str) -> DataFrame:

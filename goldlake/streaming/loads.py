@@ -10,28 +10,31 @@ batches are done, so a restart neither repeats nor loses a batch.
   those of the micro-batch are ordered by (landed_at, run_id), and the mark of
   each run is the running maximum of the dates of earlier runs, so a run may be
   spread over several files, and a batch is one job however many runs it holds.
-* ``stream_current_closes`` keeps the current close per symbol and date: a
-  streaming aggregation of ``max(struct(landed_at, close))`` whose updated
-  keys are written per batch; the table is the latest value per key.
+* ``stream_current_closes`` keeps the current close per symbol and date.  The
+  table is stored by year, and a batch merges and rewrites only the years it
+  has closes for.
 * ``stream_surge_alerts`` maintains the instrument-days whose trailing 21-row
-  return exceeds 5 percent: each batch merges its closes, recomputes the
-  row-counted features of the symbols it touched, and replaces those symbols'
-  alerts.
+  return exceeds 5 percent.  A late close shifts the rows that a return spans,
+  so the table is stored by groups of symbols with whole histories, and a
+  batch rewrites the groups it touches.  Days with and without an alert lie
+  side by side: replacing a group also withdraws alerts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldlake import config as C
+from goldlake.functions.columns import flag, round_half_away
+from goldlake.operators.timeseries import lag_return, ordered
 from goldlake.plans.market_frame import output_base
-from goldlake.plans.panels import KEYED_FEATURE_PANEL_SQL, keyed_features_from
+from goldlake.plans.panels import KEYED_FEATURE_PANEL_SQL
 from goldlake.sources import landed
 from goldlake.sources.landed import QUOTE_BARS_SCHEMA, table_path
-from goldlake.sources.scans import daily_quote_frame, landed_quotes
-from goldlake.streaming.store import read_batches, write_batch
+from goldlake.sources.scans import daily_quote_frame, landed_quotes, resolve_quotes
+from goldlake.streaming.store import read_batches, read_parts, write_batch
 
 STAGED_PRICE_SCHEMA = T.StructType([
     T.StructField("price_date", T.DateType()), T.StructField("symbol", T.StringType()),
@@ -40,9 +43,11 @@ STAGED_PRICE_SCHEMA = T.StructType([
 CLOSE_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("price_date", T.DateType()),
     T.StructField("close", T.DoubleType()), T.StructField("landed_at", T.TimestampNTZType())])
-ALERT_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("price_date", T.DateType()),
-    T.StructField("close", T.DoubleType()), T.StructField("ret_21", T.DoubleType())])
+#: Days with and without an alert, as stored.
+SURGE_DAY_SCHEMA = T.StructType([*CLOSE_SCHEMA.fields, T.StructField("ret_21", T.DoubleType()),
+                                 T.StructField("surge_flag", T.IntegerType())])
+#: Groups of symbols in the table of surge days.
+SYMBOL_GROUPS = 64
 
 
 def landed_quote_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -63,9 +68,8 @@ def landed_quote_stream(spark: SparkSession, source_dir: str, max_files: int | N
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
-def _run_stream(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -97,25 +101,24 @@ def staged_stream_load(spark: SparkSession, source_dir: str, out_dir: str | None
     return stream_staged_prices(spark, source_dir, output_base(spark, "staged_stream_load", out_dir))
 
 
-def current_closes(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
-    """The merged close table: per key, the latest landing (greatest close at equal time)."""
-    rows = read_batches(spark, store, CLOSE_SCHEMA, before)
-    best = rows.groupBy("symbol", "price_date").agg(F.max(F.struct("landed_at", "close")).alias("_w"))
-    return best.select("symbol", "price_date", F.col("_w.close").alias("close"), F.col("_w.landed_at").alias("landed_at"))
+def merge_closes(batch: DataFrame, table: str, schema: T.StructType, batch_id: int, part: Column) -> DataFrame:
+    """Current closes of the parts that a batch of landed quotes touches: those stored and those of the batch."""
+    fresh = resolve_quotes(landed_quotes(batch)).filter(F.col("close").isNotNull())
+    touched = [r.part for r in fresh.select(part.cast("string").alias("part")).distinct().collect()]
+    stored = read_parts(batch.sparkSession, table, schema, touched, before=batch_id).select(*fresh.columns)
+    return resolve_quotes(stored.unionByName(fresh)).withColumn("part", part)
 
 
 def stream_current_closes(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Merge streamed landings into the current close per symbol and date; returns the merged table."""
-    store = f"{out_dir}/current_closes"
-    rows = landed_quotes(landed_quote_stream(spark, source_dir, max_files)).filter(F.col("close").isNotNull())
-    merged = rows.groupBy("symbol", "price_date").agg(F.max(F.struct("landed_at", "close")).alias("_w")).select(
-        "symbol", "price_date", F.col("_w.close").alias("close"), F.col("_w.landed_at").alias("landed_at"))
+    table = f"{out_dir}/current_closes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
+        merged = merge_closes(batch, table, CLOSE_SCHEMA, batch_id, F.year("price_date"))
+        write_batch(merged.hint("rebalance", "part"), table, batch_id, ["part"])
 
-    _run_stream(merged, handle, f"{out_dir}/_checkpoints/current_closes", output_mode="update")
-    return current_closes(spark, store)
+    _run_stream(landed_quote_stream(spark, source_dir, max_files), handle, f"{out_dir}/_checkpoints/current_closes")
+    return read_parts(spark, table, CLOSE_SCHEMA)
 
 
 def quote_upsert_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,32 +127,19 @@ def quote_upsert_stream(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def stream_surge_alerts(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
-    """Maintain surge alerts while landings stream in; returns the final alert table."""
-    closes_store = f"{out_dir}/current_closes"
-    alerts_store = f"{out_dir}/surge_alerts"
-    touched_store = f"{out_dir}/surge_touched"
-    touched_schema = T.StructType([T.StructField("symbol", T.StringType())])
+    """Maintain surge alerts while landings stream in; returns the current alerts."""
+    table = f"{out_dir}/surge_days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = landed_quotes(batch).filter(F.col("close").isNotNull())
-        winners = rows.groupBy("symbol", "price_date").agg(F.max(F.struct("landed_at", "close")).alias("_w")).select(
-            "symbol", "price_date", F.col("_w.close").alias("close"), F.col("_w.landed_at").alias("landed_at"))
-        write_batch(winners, closes_store, batch_id)
-        touched = rows.select("symbol").distinct()
-        closes = current_closes(spark, closes_store, before=batch_id + 1).join(touched, "symbol", "left_semi")
-        alerts = keyed_features_from(closes.select("symbol", "price_date", "close")).filter(F.col("surge_flag") == 1)
-        write_batch(alerts.select("symbol", "price_date", "close", "ret_21"), alerts_store, batch_id)
-        write_batch(touched, touched_store, batch_id)
+        group = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_GROUPS))
+        closes = merge_closes(batch, table, SURGE_DAY_SCHEMA, batch_id, group)
+        ret = lag_return("close", C.RETURN_ROWS, ordered(("symbol",), "price_date"))
+        days = closes.select("*", round_half_away(ret, 4).alias("ret_21"), flag(ret > F.lit(C.SURGE_PCT)).alias("surge_flag"))
+        write_batch(days.hint("rebalance", "part"), table, batch_id, ["part"])
 
     _run_stream(landed_quote_stream(spark, source_dir, max_files), handle, f"{out_dir}/_checkpoints/surge_alerts")
-    return final_alerts(spark, alerts_store, touched_store, touched_schema)
-
-
-def final_alerts(spark: SparkSession, alerts_store: str, touched_store: str, touched_schema: T.StructType) -> DataFrame:
-    """For each symbol, the alerts written by the latest batch that recomputed it."""
-    latest = read_batches(spark, touched_store, touched_schema).groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
-    alerts = read_batches(spark, alerts_store, ALERT_SCHEMA)
-    return alerts.join(latest, ["symbol", "batch_id"], "inner").drop("batch_id")
+    days = read_parts(spark, table, SURGE_DAY_SCHEMA)
+    return days.filter("surge_flag = 1").select("symbol", "price_date", "close", "ret_21")
 
 
 def surge_alert_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from goldlake.plans.panels import keyed_features_from
 from goldlake.sources import landed
 from goldlake.sources.scans import daily_quote_frame
 from goldlake.streaming import loads as L
+from goldlake.streaming.store import read_parts
 
 from oracle import rows_of
 
@@ -103,6 +104,39 @@ def test_upsert_stream_equals_the_scan_for_any_batching(spark, sf_small, tmp_pat
     batched = L.stream_current_closes(spark, src, str(tmp_path / "up"), max_files=1)
     scan = daily_quote_frame(landed.quote_bars(spark, sf_small)).filter(F.col("close").isNotNull())
     assert same(batched.select("symbol", "price_date", "close"), scan)
+    assert same(read_parts(spark, str(tmp_path / "up" / "current_closes"), L.CLOSE_SCHEMA), batched)
+
+
+def test_a_batch_rewrites_only_the_years_it_touches(spark, tmp_path):
+    schema = landed.QUOTE_BARS_SCHEMA
+    folder = tmp_path / "landing" / "quote_bars.parquet"
+
+    def land(*quotes):
+        rows = [{"run_id": 1, "symbol": s, "bar_ts": dt.datetime(*day), "close": close, "landed_at": dt.datetime(2020, 3, at)} for s, day, close, at in quotes]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema).coalesce(1).write.mode("append").parquet(str(folder))
+        return {tuple(r)[:3] for r in L.stream_current_closes(spark, str(tmp_path / "landing"), str(tmp_path / "out")).collect()}
+
+    land(("A", (2019, 1, 2), 1.0, 1), ("A", (2020, 2, 3), 2.0, 1), ("B", (2020, 2, 3), 5.0, 3))
+    # A late revision wins, an older landing and a missing close change nothing.
+    now = land((" A", (2020, 2, 3), 3.0, 2), ("B", (2020, 2, 3), 6.0, 2), ("B", (2020, 2, 3), None, 9))
+    assert now == {("A", dt.date(2019, 1, 2), 1.0), ("A", dt.date(2020, 2, 3), 3.0), ("B", dt.date(2020, 2, 3), 5.0)}
+    written = {p.name for p in (tmp_path / "out" / "current_closes" / "batch_id=1").glob("*/part=*")}
+    assert written == {"part=2020"}
+
+
+def test_an_alert_is_withdrawn_from_the_stored_table(spark, tmp_path):
+    schema = landed.QUOTE_BARS_SCHEMA
+
+    def alerts(quotes, at):
+        rows = [{"run_id": at, "symbol": "A", "bar_ts": dt.datetime(2020, 1, 1) + dt.timedelta(days=d), "close": c, "landed_at": dt.datetime(2020, 3, at)} for d, c in quotes]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "landing" / "quote_bars.parquet"))
+        L.stream_surge_alerts(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+        stored = read_parts(spark, str(tmp_path / "out" / "surge_days"), L.SURGE_DAY_SCHEMA)
+        return [r.price_date.day for r in stored.filter("surge_flag = 1").collect()]
+
+    assert alerts([(d, 100.0) for d in range(21)] + [(21, 106.0)], 1) == [22]
+    assert alerts([(21, 104.0)], 2) == []
 
 
 def test_surge_alerts_do_not_depend_on_batching(spark, sf_small, tmp_path):
