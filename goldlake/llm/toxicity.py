@@ -1,7 +1,8 @@
 """Score documents for toxicity with a weighted lexicon that is learned from labels.
 
-Texts are folded first: letters of other scripts that look Latin and digits written
-for letters become plain letters, and everything between words becomes one space.
+Texts are folded first: styled letters, letters of other scripts that look Latin, and
+digits and signs written for letters become plain letters; characters without width
+vanish, and everything between words becomes one space.
 Accents stay, since they tell words of many languages apart.  Entries of
 the lexicon are whole words and beginnings of words.  An automaton finds all of
 them in one pass over a text; hits inside an exception phrase do not count.  The
@@ -10,8 +11,11 @@ total weight, as such and per length, gives the score.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -35,25 +39,48 @@ EXPLAINED = 3
 CANDIDATES = 20_000
 
 #: Phrases in which an otherwise abusive word is harmless.
-EXCEPTIONS = ("clown fish", "idiot proof", "pathetic fallacy", "trash can")
+EXCEPTIONS = (
+    "clown fish", "dumb bell", "dumb waiter", "garbage bag", "garbage can", "garbage collection", "garbage collector",
+    "garbage truck", "idiot proof", "killer app", "killer whale", "killer whales", "pathetic fallacy", "sucker punch",
+    "trash bag", "trash bin", "trash can", "trash cans",
+)
 
-#: Cyrillic and Greek letters that look like Latin ones.
+#: Small letters that look like Latin ones: Cyrillic, Greek, Armenian, and further Latin letters.
 LOOK_ALIKES = {
     "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y", "х": "x",
-    "і": "i", "ј": "j", "ѕ": "s", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
+    "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "ԛ": "q", "ԝ": "w", "һ": "h", "ү": "y", "ѵ": "v", "ӏ": "l",
+    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "η": "n", "ω": "w",
+    "օ": "o", "ս": "u", "հ": "h", "ո": "n", "զ": "q", "ց": "g", "յ": "j",
+    "ı": "i", "ȷ": "j", "ɑ": "a", "ɡ": "g", "ɩ": "i", "ʋ": "u", "ꞵ": "b",
 }
 #: Digits written for letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+#: Signs written for letters: a dollar beside a letter or another dollar, an at sign between letters.
+DOLLAR = re.compile(r"(?<=[^\W\d])\$+|\$+(?=[^\W\d])")
+AT_SIGN = re.compile(r"(?<=[^\W\d])@(?=[^\W\d])")
+
+
+def small_capitals() -> dict[str, str]:
+    """Capitals of the height of small letters, by their Unicode names."""
+    named = {f"LATIN LETTER SMALL CAPITAL {c.upper()}": c for c in ascii_lowercase}
+    return {chr(c): named[unicodedata.name(chr(c), "")] for c in range(0x250, 0xA800) if unicodedata.name(chr(c), "") in named}
 
 
 def folding_table() -> dict[int, str]:
     """For ``str.translate``, after lower-casing."""
-    return {c: " " for c in range(128) if not chr(c).isalnum()} | {ord(a): b for a, b in (LOOK_ALIKES | DIGITS).items()}
+    without_width = {c: "" for c in range(0x80, 0x10000) if unicodedata.category(chr(c)) == "Cf"}
+    letters = LOOK_ALIKES | DIGITS | small_capitals()
+    return {c: " " for c in range(128) if not chr(c).isalnum()} | without_width | {ord(a): b for a, b in letters.items()}
 
 
 def fold(text: str | None, table: dict[int, str]) -> str:
     """Words in plain letters, each between single spaces."""
-    return f" {' '.join((text or '').lower().translate(table).split())} "
+    text = unicodedata.normalize("NFKC", text or "").lower()
+    if "$" in text:
+        text = DOLLAR.sub(lambda signs: "s" * len(signs[0]), text)
+    if "@" in text:
+        text = AT_SIGN.sub("a", text)
+    return f" {' '.join(text.translate(table).split())} "
 
 
 def _entries(folded: str) -> set[str]:
