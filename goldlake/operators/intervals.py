@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_EVENT_MONTHS = 200_000
@@ -61,14 +61,26 @@ def interval_join(facts: DataFrame, date_col: str, events: DataFrame, as_of: dt.
     return out.drop("_f_month", "_ev_month", "_ev_start", "_ev_end")
 
 
+def merged_intervals(events: DataFrame, as_of: dt.date) -> DataFrame:
+    """The stretches of days that at least one event covers, as disjoint ``event_start`` to ``event_end``.
+
+    A stretch begins where the latest end of all earlier starts has passed.  The
+    window runs over distinct start dates, so the calendar bounds it.
+    """
+    spans = events.select("event_start", F.coalesce(F.col("event_end"), F.lit(as_of)).alias("event_end")).filter("event_end >= event_start")
+    starts = spans.groupBy("event_start").agg(F.max("event_end").alias("event_end"))
+    w = Window.orderBy("event_start")
+    reached = F.max("event_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    begins = starts.withColumn("_begins", F.when(reached >= F.col("event_start"), 0).otherwise(1))
+    return begins.withColumn("_stretch", F.sum("_begins").over(w)).groupBy("_stretch").agg(
+        F.min("event_start").alias("event_start"), F.max("event_end").alias("event_end")).drop("_stretch")
+
+
 def covered_flag(facts: DataFrame, date_col: str, events: DataFrame, as_of: dt.date,
                  name: str = "covered") -> DataFrame:
     """Facts with a 0/1 column telling whether any event covers the date; no row is repeated.
 
-    Each fact is left-joined to its covering events and folded back to one row,
-    so the facts are read once.
+    Events are merged first, so that a date meets at most one of them.
     """
-    joined = interval_join(facts, date_col, events.select("event_start", "event_end"), as_of, "left",
-                           event_cols=["event_start"])
-    return joined.groupBy(*facts.columns).agg(
-        F.max(F.when(F.col("event_start").isNotNull(), 1).otherwise(0)).alias(name))
+    joined = interval_join(facts, date_col, merged_intervals(events, as_of), as_of, "left", event_cols=["event_start"])
+    return joined.withColumn(name, F.when(F.col("event_start").isNotNull(), 1).otherwise(0)).drop("event_start")
