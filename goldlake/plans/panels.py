@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldlake import config as C
 from goldlake.functions.columns import (
-    exact_rounded_mean, flag, guarded_corr, pct_change, round_half_away, safe_div,
+    exact_rounded_mean, flag, guarded_corr, nan_to_null, pct_change, round_half_away, safe_div,
 )
 from goldlake.operators.intervals import interval_join
 from goldlake.operators.timeseries import (
@@ -130,16 +132,21 @@ def approx_return_quantiles(spark: SparkSession, source_dir: str, qs=QUANTILES,
     return per_year.select("year", F.inline(F.arrays_zip(qarr.alias("q"), F.col("_vals").alias("value"))))
 
 
-def approx_rolling_median(spark: SparkSession, source_dir: str, rows: int = 252, min_values: int = 20,
-                          accuracy: int = 1000) -> DataFrame:
-    """Approximate rolling 252-row median close of every instrument (exact window size)."""
-    closes = daily_closes(spark, source_dir)
-    w = ordered(KEY, "price_date")
-    frame = trailing(w, rows)
-    n = F.count("close").over(frame)
-    return closes.select(
-        "symbol", "price_date", n.cast("int").alias("n_values"),
-        F.when(n >= min_values, F.percentile_approx("close", 0.5, accuracy).over(frame)).alias("median_close"))
+def approx_rolling_median(spark: SparkSession, source_dir: str, rows: int = 252, min_values: int = 20) -> DataFrame:
+    """Rolling 252-row median close of every instrument, NULL below 20 values.
+
+    One task takes an instrument's closes, at most one per date, and moves a
+    sorted window along them, so a row costs one insertion and one removal.
+    """
+    def medians(closes: pd.DataFrame) -> pd.DataFrame:
+        closes = closes.sort_values("price_date", ignore_index=True)
+        window = closes["close"].rolling(rows, min_periods=min_values)
+        counts = np.minimum(np.arange(1, len(closes) + 1), rows).astype("int32")
+        return pd.DataFrame({"symbol": closes["symbol"], "price_date": closes["price_date"], "n_values": counts, "median_close": window.median()})
+
+    found = daily_closes(spark, source_dir).groupBy("symbol").applyInPandas(
+        medians, "symbol string, price_date date, n_values int, median_close double")
+    return found.withColumn("median_close", nan_to_null("median_close"))
 
 
 def month_end_probes(closes: DataFrame, keys=KEY) -> DataFrame:
