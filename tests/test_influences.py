@@ -57,8 +57,9 @@ def test_similar_instruments_equal_brute_force(spark, sf_mid, block):
         r = {o: wide[[symbol, o]].dropna() for o in wide if o != symbol}
         r = {o: (len(p), p.corr().iloc[0, 1]) for o, p in r.items() if len(p) >= I.LEAST_STEPS and p.nunique().min() > 1}
         want |= {(symbol, o): (k, *r[o]) for k, o in enumerate(sorted(r, key=lambda o: (-r[o][1], o))[:10], 1)}
-    got = {(r.symbol, r.neighbour): (r["rank"], r.n, r.r) for r in I.nearest_by_correlation(I.return_series(returns), block=block).collect()}
-    assert got.keys() == want.keys() and len(got) > 100
+    nearest = I.nearest_by_correlation(I.return_series(returns), block=block)
+    got = {(r.symbol, r.neighbour): (r["rank"], r.n, r.r) for r in nearest.collect()}
+    assert got.keys() == want.keys() and len(got) > 100 and nearest.count() == len(got)
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
