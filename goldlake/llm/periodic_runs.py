@@ -28,6 +28,8 @@ BLOCK_WORDS = 1 << 20
 TOP_SYMBOLS = 32
 
 RUNS = "array<struct<start:long,length:long,period:long>>"
+#: Told apart from each other, so that a pair of symbols never looks like a block whose length is the second one.
+_PAIR, _BLOCK = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _WORD_BYTES = np.arange(256, dtype=np.uint8)
 _WORD_BYTES[list(BLANKS)] = 32
 
@@ -58,8 +60,8 @@ def grammar(words: np.ndarray) -> list[SimpleNamespace]:
         level.blocks = salt % 2 == 0
         levels.append(level)
         head = symbols[level.first]
-        tail = level.size.astype(np.uint64) if level.blocks else symbols[level.first + level.size - 1]
-        symbols = np.where(level.size > 1, mix(mix(head + np.uint64(0x9E3779B97F4A7C15)) ^ tail * np.uint64(0xD6E8FEB86659FD93)), head)
+        tail, kind = (level.size.astype(np.uint64), _BLOCK) if level.blocks else (symbols[level.first + level.size - 1], _PAIR)
+        symbols = np.where(level.size > 1, mix(mix(head + kind) ^ tail * np.uint64(0xD6E8FEB86659FD93)), head)
         salt += 1
     levels.append(_level(symbols, np.ones(len(symbols), bool)))
     levels[-1].blocks = False

@@ -115,6 +115,15 @@ def test_runs_and_collapsed_texts_match_a_plain_search(spark):
     assert periodic_runs.run_report(docs.limit(0)).count() == 0
 
 
+def test_runs_up_to_the_last_word_match_a_plain_search():
+    rng = np.random.default_rng(1)
+    for _ in range(1000):
+        size = int(rng.integers(6, 90))
+        words = np.resize(rng.integers(0, 3, rng.integers(1, 8)), size) + int(rng.integers(1 << 62))
+        found = periodic_runs.word_runs(words.astype(np.uint64), np.array([size]))
+        assert list(zip(*(c.tolist() for c in found[1:]))) == _plain_runs(words.tolist())
+
+
 def test_common_extensions_in_both_directions():
     rng = np.random.default_rng(3)
     for letters in (1, 2, 4):
