@@ -36,6 +36,13 @@ def test_factor_ranks_count_ties_half(spark):
                      ("B", "f"): (1, 0, None, 1), ("B", "g"): (1, 0, None, 2)}
 
 
+def test_factor_ranks_take_one_symbol_at_a_time(spark):
+    rows = spark.createDataFrame([("A", 1, 1.0)], "symbol string, surge long, f double")
+    plan = I.rank_factors(rows, ["f"])._jdf.queryExecution().executedPlan().toString()
+    # Counts per distinct value of all symbols of a task would need memory for all of them at once.
+    assert "HashAggregate" not in plan
+
+
 def test_event_moves_are_placed_among_equal_stretches(spark):
     closes = [0.0, 10.0, 20.0, 10.0, 11.0]
     series = spark.createDataFrame([("A", d, c) for d, c in zip(days(DAY, 5), closes)], "symbol string, price_date date, close double")
