@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from goldlake.plans import history, influences as I
@@ -70,6 +72,22 @@ def test_similar_instruments_equal_brute_force(spark, sf_mid, block):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_correlating_longer_series_takes_little_more_memory():
+    rng = np.random.default_rng(5)
+
+    def scratch(size):
+        series = pd.DataFrame({"symbol": [f"S{k}" for k in range(40)], "days": [np.arange(size, dtype="int32")] * 40, "returns": list(rng.normal(size=(40, size)))})
+        tracemalloc.start()
+        found = I.correlations(series, series)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == 40 * 39
+        return most / (40 * size * 8)
+
+    # In copies of the returns.
+    assert scratch(40_000) < 6
+
+
 def test_no_other_mix_varies_less():
     rng = np.random.default_rng(2)
     for _ in range(20):
