@@ -9,6 +9,7 @@ import time
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from goldlake.plans import warehouse as W
@@ -139,6 +140,21 @@ def test_an_alert_is_withdrawn_from_the_stored_table(spark, tmp_path):
     assert alerts([(21, 104.0)], 2) == []
 
 
+@pytest.mark.parametrize("stream", [L.stream_current_closes])
+def test_merges_are_cut_finer_in_the_session_of_their_stream_only(spark, sf_small, tmp_path, monkeypatch, stream):
+    key, merge, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", L.merge_closes, []
+
+    def watched(batch, *rest):
+        merged = merge(batch, *rest)
+        seen.append(batch.sparkSession.conf.get(key))
+        return merged
+
+    monkeypatch.setattr(L, "merge_closes", watched)
+    before = spark.conf.get(key)
+    stream(spark, sf_small, str(tmp_path / "out"))
+    assert seen == [L.MERGE_BYTES] and spark.conf.get(key) == before != L.MERGE_BYTES
+
+
 def test_surge_alerts_do_not_depend_on_batching(spark, sf_small, tmp_path):
     src = _landing_folder(sf_small, str(tmp_path / "landing"), parts=4)
     batched = L.stream_surge_alerts(spark, src, str(tmp_path / "alerts"), max_files=1)
