@@ -140,7 +140,7 @@ def test_an_alert_is_withdrawn_from_the_stored_table(spark, tmp_path):
     assert alerts([(21, 104.0)], 2) == []
 
 
-@pytest.mark.parametrize("stream", [L.stream_current_closes])
+@pytest.mark.parametrize("stream", [L.stream_current_closes, L.stream_surge_alerts])
 def test_merges_are_cut_finer_in_the_session_of_their_stream_only(spark, sf_small, tmp_path, monkeypatch, stream):
     key, merge, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", L.merge_closes, []
 
