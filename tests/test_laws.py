@@ -155,6 +155,41 @@ def test_merges_are_cut_finer_in_the_session_of_their_stream_only(spark, sf_smal
     assert seen == [L.MERGE_BYTES] and spark.conf.get(key) == before != L.MERGE_BYTES
 
 
+@pytest.mark.parametrize("stream", [L.stream_current_closes, L.stream_surge_alerts])
+def test_landed_files_are_read_in_shares(spark, tmp_path, monkeypatch, stream):
+    source, merge, seen = tmp_path / "landing", L.merge_closes, []
+    days = spark.range(4000).select(
+        F.lit(1).cast("long").alias("run_id"), F.lit("A").alias("symbol"),
+        F.expr("timestamp_ntz'2010-01-01 00:00:00' + make_dt_interval(cast(id as int))").alias("bar_ts"),
+        *[F.rand(i).alias(c) for i, c in enumerate(("open", "high", "low", "close"))], F.col("id").alias("volume"),
+        F.expr("timestamp_ntz'2022-01-01 00:00:00'").alias("landed_at"))
+    days.coalesce(1).write.parquet(str(source / "quote_bars.parquet"))
+    size = sum(f.stat().st_size for f in (source / "quote_bars.parquet").glob("*.parquet"))
+
+    def watched(batch, *rest):
+        seen.append(batch.rdd.getNumPartitions())
+        return merge(batch, *rest)
+
+    monkeypatch.setattr(L, "merge_closes", watched)
+    monkeypatch.setattr(L, "MERGE_BYTES", str(size // 20))
+    stream(spark, str(source), str(tmp_path / "out"))
+    assert len(seen) == 1 and seen[0] >= 20
+
+
+def test_a_merge_session_keeps_the_settings_of_its_caller(spark):
+    size, other = L.SHARE_SETTINGS[0], "fs.goldlake.example"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    spark.conf.set(other, "kept")
+    try:
+        own = L.merge_session(spark)
+        assert (own.conf.get(size), own.conf.get(other)) == ("1m", "kept")
+        assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset(other)
+
+
 def test_surge_alerts_do_not_depend_on_batching(spark, sf_small, tmp_path):
     src = _landing_folder(sf_small, str(tmp_path / "landing"), parts=4)
     batched = L.stream_surge_alerts(spark, src, str(tmp_path / "alerts"), max_files=1)
